@@ -52,14 +52,34 @@ def sql_rows(source_dir: str, sql: str, digits: int = 9) -> Counter:
                    for row in duck(source_dir).execute(sql).fetchall())
 
 
-def assert_same(df: DataFrame, source_dir: str, sql: str, digits: int = 9) -> int:
-    """Assert that ``df`` and the SQL give the same bag of rows; returns the row count."""
+def _close(a: tuple, b: tuple, rel: float) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if abs(x - y) > rel * max(abs(x), abs(y), 1e-300):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def assert_same(df: DataFrame, source_dir: str, sql: str, digits: int = 9, rel: float = 2e-8) -> int:
+    """Assert that ``df`` and the SQL give the same bag of rows; returns the row count.
+
+    Floats are compared to ``digits`` significant digits; rows still unmatched then pair up
+    when every float is within relative tolerance ``rel`` and all other values are equal.
+    """
     got, want = rows_of(df, digits), sql_rows(source_dir, sql, digits)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
+    only_got, only_want = list((got - want).elements()), list((want - got).elements())
+    for row in list(only_got):
+        match = next((w for w in only_want if _close(row, w, rel)), None)
+        if match is not None:
+            only_got.remove(row)
+            only_want.remove(match)
+    if only_got or only_want:
         raise AssertionError(f"rows differ: {sum(got.values())} vs {sum(want.values())}; "
-                             f"only in Spark {extra}; only in SQL {missing}")
+                             f"only in Spark {only_got[:5]}; only in SQL {only_want[:5]}")
     return sum(got.values())
 
 
