@@ -9,15 +9,10 @@ micro-batch id, which a replayed micro-batch overwrites instead of duplicating.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from platewise import schemas
-from platewise.functions.expressions import micros_between
 from platewise.sources.tables import read_table, read_table_stream
 from platewise.sources.workspace import new_work_dir
 
@@ -112,65 +107,40 @@ def run_meal_popularity_stream(spark: SparkSession, source_dir: str, out_dir: st
 # ---------------------------------------------------------------------------------------
 # Kitchen counts: current choice per (athlete, delivery) as state, counts per day and meal.
 
-CHOICE_STATE = "made_us long, has_mid boolean, mid long, event_date date"
-COUNT_DELTAS = "event_date date, mid long, delta long"
-
-
-def _track_choice(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare the best new row of one (athlete, delivery) with its stored current choice.
-
-    A later choice (or, at the same time, a larger meal id; no meal ranks lowest) replaces
-    the stored one and emits -1 for the old meal's day count and +1 for the new one.
-    """
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows["has_mid"] = rows["mid"].notna()
-    rows["mid_value"] = rows["mid"].fillna(0).astype("int64")
-    best = rows.sort_values(["made_us", "has_mid", "mid_value"]).iloc[-1]
-    candidate = (int(best["made_us"]), bool(best["has_mid"]), int(best["mid_value"]))
-    deltas = []
-    if state.exists:
-        made_us, has_mid, mid, event_date = state.get
-        if candidate <= (made_us, has_mid, mid):
-            return
-        if has_mid:
-            deltas.append((event_date, mid, -1))
-    if candidate[1]:
-        deltas.append((best["event_date"], candidate[2], 1))
-    state.update((candidate[0], candidate[1], candidate[2], best["event_date"]))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=["event_date", "mid", "delta"])
-
-
-def count_kitchen_choices(stream: DataFrame, deliveries: DataFrame, deltas_dir: str,
+def track_current_choices(stream: DataFrame, deliveries: DataFrame, updates_dir: str,
                           checkpoint_dir: str, once: bool = True):
-    """Maintain per-day meal counts of current choices as choices arrive and change.
-
-    The stream is joined to the static deliveries (unknown deliveries drop out), grouped by
-    (athlete, delivery), and a small per-group Python step keeps the current choice in
-    state and emits count changes. Each micro-batch sums its changes per (day, meal) and
-    writes them to its own folder; the counts are the sums over all folders.
+    """Keep each (athlete, delivery)'s current choice in the state store as choices arrive.
+
+    The stream is joined to the static deliveries (unknown deliveries drop out) and
+    aggregated per (athlete, delivery) with ``max(struct(made_at, mid, event_date))``:
+    struct order is the choice order (later first, then larger meal, a NULL meal lowest),
+    so the running maximum is the current choice. The aggregation runs in the JVM state
+    store; in update mode each micro-batch emits only the keys whose choice changed, and
+    writes them to its own folder.
     """
     days = deliveries.select("did", F.to_date("event_time").alias("event_date"))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    rows = (stream.join(days, "did")
-            .select("athlete_pid", "did", "mid", "event_date", micros_between(epoch, "made_at").alias("made_us")))
-    changes = rows.groupBy("athlete_pid", "did").applyInPandasWithState(
-        _track_choice, COUNT_DELTAS, CHOICE_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        summed = batch.groupBy("event_date", "mid").agg(F.sum("delta").alias("delta"))
-        summed.write.mode("overwrite").parquet(f"{deltas_dir}/epoch={epoch_id}")
-
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    current = (stream.join(days, "did")
+               .groupBy("athlete_pid", "did")
+               .agg(F.max(F.struct("made_at", "mid", "event_date")).alias("choice"))
+               .select("athlete_pid", "did", "choice.mid", "choice.event_date"))
+    writer = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(_write_epoch(updates_dir)))
     return _trigger(writer, once).start()
 
 
-def kitchen_counts(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """Current per-day meal counts from the written count changes; zero counts are absent."""
-    changes = spark.read.schema("event_date date, mid long, delta long, epoch long").parquet(deltas_dir)
-    return (changes.groupBy("event_date", "mid").agg(F.sum("delta").alias("n_selections"))
-            .where(F.col("n_selections") > 0)
-            .select("event_date", "mid", F.col("n_selections").cast("bigint")))
+def kitchen_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
+    """Per-day meal counts of the current choices in the written updates.
+
+    Each key's latest update (highest micro-batch id) is its current choice, so a changed
+    choice leaves its old meal's count; counts that fall to zero have no row.
+    """
+    updates = spark.read.schema("athlete_pid long, did long, mid long, event_date date, epoch long").parquet(
+        updates_dir)
+    latest = updates.groupBy("athlete_pid", "did").agg(
+        F.max_by(F.struct("mid", "event_date"), "epoch").alias("choice"))
+    return (latest.where(F.col("choice.mid").isNotNull())
+            .groupBy(F.col("choice.event_date").alias("event_date"), F.col("choice.mid").alias("mid"))
+            .agg(F.count(F.lit(1)).alias("n_selections")))
 
 
 def run_kitchen_counts_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -179,8 +149,8 @@ def run_kitchen_counts_stream(spark: SparkSession, source_dir: str, out_dir: str
     out = out_dir or new_work_dir(spark, "kitchen_counts_stream")
     stream = read_table_stream(spark, source_dir, "selections", max_files_per_trigger)
     deliveries = read_table(spark, deliveries_dir or source_dir, "deliveries")
-    _run(count_kitchen_choices(stream, deliveries, f"{out}/deltas", f"{out}/checkpoint"))
-    return kitchen_counts(spark, f"{out}/deltas")
+    _run(track_current_choices(stream, deliveries, f"{out}/updates", f"{out}/checkpoint"))
+    return kitchen_counts(spark, f"{out}/updates")
 
 
 # ---------------------------------------------------------------------------------------
