@@ -127,13 +127,11 @@ def upsert_current_selections(spark: SparkSession, table_dir: str, batch: DataFr
     table and an interrupted merge leaves the previous version in place.
     """
     schema = schemas.MEAL_TABLES["selections"]
-    stored_all = read_parquet_or_none(spark, table_dir)
-    version = 0
-    stored = None
-    if stored_all is not None:
-        version = max(int(p.split("version=")[1].split("/")[0]) for p in stored_all.inputFiles()
-                      if "version=" in p) if stored_all.inputFiles() else 0
-        stored = spark.read.schema(schema).parquet(f"{table_dir}/version={version}")
+    stored_all = read_parquet_or_none(spark, table_dir, schema)
+    versions = [int(p.split("version=")[1].split("/")[0])
+                for p in (stored_all.inputFiles() if stored_all is not None else []) if "version=" in p]
+    version = max(versions, default=0)
+    stored = spark.read.schema(schema).parquet(f"{table_dir}/version={version}") if versions else None
     merged = choices.merge_current_selections(stored, batch.select(*choices.SELECTION_COLUMNS))
     merged.write.mode("errorifexists").parquet(f"{table_dir}/version={version + 1}")
     return spark.read.schema(schema).parquet(f"{table_dir}/version={version + 1}")

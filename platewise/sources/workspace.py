@@ -43,6 +43,6 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema=None):
     try:
         return reader.parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if any(tag in str(err) for tag in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
