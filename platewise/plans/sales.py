@@ -275,6 +275,41 @@ def customers_sharing_balance(customer: DataFrame, nations: Sequence[int]) -> Da
             .select("c_custkey", "c_name", "c_nationkey", "c_acctbal"))
 
 
+def order_totals(orders: DataFrame) -> DataFrame:
+    """Every order's key and total price (a pure projection; the scan reads two columns)."""
+    return orders.select("o_orderkey", "o_totalprice")
+
+
+def parts_sized_above(part: DataFrame, size: int) -> DataFrame:
+    """Parts whose size is strictly above ``size``; the size itself is not returned."""
+    return part.where(F.col("p_size") > F.lit(size)).select("p_partkey", "p_name", "p_retailprice")
+
+
+def customers_in_nation(customer: DataFrame, nationkey: int) -> DataFrame:
+    """Customers of one nation; the filter is pushed into the Parquet scan."""
+    return customer.where(F.col("c_nationkey") == F.lit(nationkey)).select("c_name", "c_nationkey")
+
+
+def suppliers_outside_nations(supplier: DataFrame, nations: Sequence[int]) -> DataFrame:
+    """Suppliers in none of the listed nations; a supplier without a nation is dropped."""
+    return supplier.where(~F.col("s_nationkey").isin(list(nations))).select("s_name")
+
+
+def parts_outside_brands_priced(part: DataFrame, brands: Sequence[str], min_price: float) -> DataFrame:
+    """Parts of none of the listed brands priced at least ``min_price`` (all part columns)."""
+    return part.where(~F.col("p_brand").isin(list(brands)) & (F.col("p_retailprice") >= F.lit(float(min_price))))
+
+
+def orders_of_customer(orders: DataFrame, custkey: int) -> DataFrame:
+    """All orders of one customer (all columns); the key filter reaches the scan."""
+    return orders.where(F.col("o_custkey") == F.lit(custkey))
+
+
+def lines_of_suppliers(lineitem: DataFrame, suppkeys: Sequence[int]) -> DataFrame:
+    """Sales lines supplied by any listed supplier (all lineitem columns)."""
+    return lineitem.where(F.col("l_suppkey").isin(list(suppkeys)))
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of raw tables, with the report's standard parameters.
 
@@ -399,6 +434,37 @@ def run_customers_sharing_balance(spark: SparkSession, source_dir: str,
     return customers_sharing_balance(_t(spark, source_dir)["customer"], nations)
 
 
+def run_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_totals(_t(spark, source_dir)["orders"])
+
+
+def run_parts_sized_above(spark: SparkSession, source_dir: str, size: int = 40) -> DataFrame:
+    return parts_sized_above(_t(spark, source_dir)["part"], size)
+
+
+def run_customers_in_nation(spark: SparkSession, source_dir: str, nationkey: int = 3) -> DataFrame:
+    return customers_in_nation(_t(spark, source_dir)["customer"], nationkey)
+
+
+def run_suppliers_outside_nations(spark: SparkSession, source_dir: str,
+                                  nations: Sequence[int] = (3, 8)) -> DataFrame:
+    return suppliers_outside_nations(_t(spark, source_dir)["supplier"], nations)
+
+
+def run_parts_outside_brands_priced(spark: SparkSession, source_dir: str,
+                                    brands: Sequence[str] = ("Brand#2", "Brand#4"),
+                                    min_price: float = 1000) -> DataFrame:
+    return parts_outside_brands_priced(_t(spark, source_dir)["part"], brands, min_price)
+
+
+def run_orders_of_customer(spark: SparkSession, source_dir: str, custkey: int = 6) -> DataFrame:
+    return orders_of_customer(_t(spark, source_dir)["orders"], custkey)
+
+
+def run_lines_of_suppliers(spark: SparkSession, source_dir: str, suppkeys: Sequence[int] = (2, 3)) -> DataFrame:
+    return lines_of_suppliers(_t(spark, source_dir)["lineitem"], suppkeys)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -518,3 +584,19 @@ CUSTOMERS_SHARING_BALANCE_SQL = """
 SELECT c_custkey, c_name, c_nationkey, c_acctbal FROM customer
 WHERE c_acctbal IN (SELECT c_acctbal FROM customer WHERE c_nationkey IN (3, 8))
 """
+
+ORDER_TOTALS_SQL = "SELECT o_orderkey, o_totalprice FROM orders"
+
+PARTS_SIZED_ABOVE_SQL = "SELECT p_partkey, p_name, p_retailprice FROM part WHERE p_size > 40"
+
+CUSTOMERS_IN_NATION_SQL = "SELECT c_name, c_nationkey FROM customer WHERE c_nationkey = 3"
+
+SUPPLIERS_OUTSIDE_NATIONS_SQL = "SELECT s_name FROM supplier WHERE s_nationkey <> 3 AND s_nationkey <> 8"
+
+PARTS_OUTSIDE_BRANDS_PRICED_SQL = """
+SELECT * FROM part WHERE p_brand <> 'Brand#2' AND p_brand <> 'Brand#4' AND p_retailprice >= 1000
+"""
+
+ORDERS_OF_CUSTOMER_SQL = "SELECT * FROM orders WHERE o_custkey = 6"
+
+LINES_OF_SUPPLIERS_SQL = "SELECT * FROM lineitem WHERE l_suppkey IN (2, 3)"
