@@ -453,7 +453,7 @@ def run_suppliers_outside_nations(spark: SparkSession, source_dir: str,
 
 def run_parts_outside_brands_priced(spark: SparkSession, source_dir: str,
                                     brands: Sequence[str] = ("Brand#2", "Brand#4"),
-                                    min_price: float = 1000) -> DataFrame:
+                                    min_price: float = 950) -> DataFrame:
     return parts_outside_brands_priced(_t(spark, source_dir)["part"], brands, min_price)
 
 
@@ -594,7 +594,7 @@ CUSTOMERS_IN_NATION_SQL = "SELECT c_name, c_nationkey FROM customer WHERE c_nati
 SUPPLIERS_OUTSIDE_NATIONS_SQL = "SELECT s_name FROM supplier WHERE s_nationkey <> 3 AND s_nationkey <> 8"
 
 PARTS_OUTSIDE_BRANDS_PRICED_SQL = """
-SELECT * FROM part WHERE p_brand <> 'Brand#2' AND p_brand <> 'Brand#4' AND p_retailprice >= 1000
+SELECT * FROM part WHERE p_brand <> 'Brand#2' AND p_brand <> 'Brand#4' AND p_retailprice >= 950
 """
 
 ORDERS_OF_CUSTOMER_SQL = "SELECT * FROM orders WHERE o_custkey = 6"
