@@ -73,21 +73,46 @@ def replicated(df: DataFrame, salts: int) -> DataFrame:
     return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
 
+def hot_keys(df: DataFrame, on: Sequence[str], max_keys: int = 1000) -> DataFrame:
+    """Key values that hold at least ``1 / max_keys`` of the rows of ``df``.
+
+    By counting, at most ``max_keys`` values can pass, so the result has a proven size bound
+    and may be broadcast. Counting per key uses partial aggregation, so a hot key costs one
+    row per task before the shuffle.
+    """
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") * F.lit(max_keys) >= total).select(*on)
+
+
 def join_on_hot_key(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                    salts: int = DEFAULT_SALTS) -> DataFrame:
+                    salts: int = DEFAULT_SALTS, max_hot_keys: int = 1000,
+                    hot: DataFrame | None = None) -> DataFrame:
     """Equi-join where a single key of ``big`` may hold a large share of its rows.
 
-    ``big`` rows are spread over ``salts`` sub-keys and ``small`` is replicated once per
-    sub-key, so a hot key (one meal chosen in a tenth of all selections) is processed by
-    ``salts`` tasks instead of one. Each ``big`` row meets exactly one replica, so inner,
-    left outer, semi and anti joins keep their meaning. If AQE finds the small side tiny it
-    still broadcasts it.
+    Hot keys (see :func:`hot_keys`) are found first. Rows of ``big`` with a hot key are
+    spread over ``salts`` sub-keys by a deterministic hash of the row, and only the ``small``
+    rows of hot keys are replicated once per sub-key; every other row joins as usual. A key
+    holding a tenth of all selections is then processed by ``salts`` tasks instead of one,
+    while the small side grows by at most ``max_hot_keys * salts`` rows. Each ``big`` row
+    meets exactly one replica, so inner, left outer, semi and anti joins keep their meaning.
+
+    When ``big`` is derived from a base table through shuffles, pass ``hot`` (the key
+    columns, at most ``max_hot_keys`` rows) computed from that base table, so finding hot
+    keys costs one scan of the key column instead of re-running ``big``'s plan.
     """
     if how not in {"inner", "left", "left_outer", "left_semi", "left_anti"}:
         raise ValueError(f"salted join does not support how={how!r}")
-    keys = list(on) + [SALT]
-    joined = salted(big, salts).join(replicated(small, salts), keys, how)
-    return joined.drop(SALT)
+    keys = list(on)
+    found = hot if hot is not None else hot_keys(big, keys, max_hot_keys)
+    hot = F.broadcast(found.select(*keys).distinct().withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*big.columns), F.lit(salts)).cast("int")
+    big_salted = (big.join(hot, keys, "left")
+                  .withColumn(SALT, F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
+                  .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.join(hot, keys, "left").withColumn(SALT, F.explode(copies)).drop("_hot")
+    return big_salted.join(small_salted, keys + [SALT], how).drop(SALT)
 
 
 def top_k_with_ties(df: DataFrame, partition_cols: Sequence[str], order: Column, k: int,

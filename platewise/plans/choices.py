@@ -25,7 +25,7 @@ from platewise.functions.expressions import (
     month_start,
     timestamp_literal,
 )
-from platewise.operators.relational import join_on_hot_key, latest_per_key, top_k_with_ties
+from platewise.operators.relational import hot_keys, join_on_hot_key, latest_per_key, top_k_with_ties
 from platewise.plans import meals as meal_plans
 from platewise.sources.tables import read_tables
 
@@ -94,6 +94,12 @@ def ingredient_demand_by_day(current: DataFrame, deliveries: DataFrame,
                  F.sum("n").alias("n_selections")))
 
 
+def hot_meals(selections: DataFrame) -> DataFrame:
+    """Meals chosen in at least a thousandth of the raw feed (at most 1,000 ids), found with
+    one scan of the ``mid`` column; used to salt joins on the meal."""
+    return hot_keys(selections.select("mid").where(F.col("mid").isNotNull()), ["mid"])
+
+
 def _meal_calories(nutrition: DataFrame) -> DataFrame:
     return nutrition.where(F.col("total_calories").isNotNull()).select("mid", "total_calories")
 
@@ -115,10 +121,14 @@ def team_calorie_report(current: DataFrame, deliveries: DataFrame, teams: DataFr
 
 
 def athlete_calorie_history(current: DataFrame, deliveries: DataFrame, nutrition: DataFrame,
-                            salts: int = 32) -> DataFrame:
-    """Monthly meal count and exact calorie total per athlete from the current choices."""
+                            salts: int = 32, hot: DataFrame | None = None) -> DataFrame:
+    """Monthly meal count and exact calorie total per athlete from the current choices.
+
+    ``hot`` lists the meals to salt (see :func:`hot_meals`); by default they are found
+    from ``current`` itself.
+    """
     choices = _choices_with_delivery(current, deliveries, "event_time")
-    with_calories = join_on_hot_key(choices, _meal_calories(nutrition), ["mid"], "inner", salts)
+    with_calories = join_on_hot_key(choices, _meal_calories(nutrition), ["mid"], "inner", salts, hot=hot)
     return (with_calories.groupBy("athlete_pid", month_start("event_time").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_meals"),
                  F.sum("total_calories").cast(EXACT).alias("total_calories"))
@@ -212,14 +222,15 @@ def approx_distinct_athletes_per_meal(selections: DataFrame, rsd: float = 0.02)
 
 def approx_calorie_quantiles(current: DataFrame, nutrition: DataFrame,
                              quantiles: Sequence[float] = (0.5, 0.9, 0.99),
-                             accuracy: int = 10_000, salts: int = 32) -> DataFrame:
+                             accuracy: int = 10_000, salts: int = 32,
+                             hot: DataFrame | None = None) -> DataFrame:
     """Approximate quantiles of meal calories over all current choices (one row).
 
     ``percentile_approx`` keeps a bounded summary per task and merges them, so the single
     global group never gathers its rows; rank error is about 1/accuracy of the population.
     """
     values = join_on_hot_key(current.select("athlete_pid", "did", "mid"),
-                             _meal_calories(nutrition), ["mid"], "inner", salts)
+                             _meal_calories(nutrition), ["mid"], "inner", salts, hot=hot)
     summary = values.agg(F.percentile_approx(F.col("total_calories").cast("double"),
                                              list(quantiles), accuracy).alias("_q"))
     names = [f"p{round(q * 100):d}" for q in quantiles]
@@ -252,7 +263,8 @@ def undelivered_selections(selections: DataFrame, deliveries: DataFrame, people:
     joined = (chosen.join(delivery_info, "did")
               .join(athletes, "athlete_pid")
               .join(members, "athlete_pid"))
-    named = join_on_hot_key(joined, meals.select("mid", "name"), ["mid"], "inner", salts)
+    named = join_on_hot_key(joined, meals.select("mid", "name"), ["mid"], "inner", salts,
+                            hot=hot_meals(selections))
     return named.select(
         "athlete_name", "position", "name", "hours_before_game", "contact_name", "address",
         "address2", "city", "state", "zip_code",
@@ -309,8 +321,9 @@ def run_team_calorie_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_athlete_calorie_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return athlete_calorie_history(_current(spark, source_dir), _table(spark, source_dir, "deliveries"),
-                                   meal_plans.run_meal_nutrition(spark, source_dir))
+    feed = _table(spark, source_dir, "selections")
+    return athlete_calorie_history(current_selections(feed), _table(spark, source_dir, "deliveries"),
+                                   meal_plans.run_meal_nutrition(spark, source_dir), hot=hot_meals(feed))
 
 
 def run_delivery_meal_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,8 +355,9 @@ def run_approx_distinct_athletes_per_meal(spark: SparkSession, source_dir: str)
 
 
 def run_approx_calorie_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_calorie_quantiles(_current(spark, source_dir),
-                                    meal_plans.run_meal_nutrition(spark, source_dir))
+    feed = _table(spark, source_dir, "selections")
+    return approx_calorie_quantiles(current_selections(feed), meal_plans.run_meal_nutrition(spark, source_dir),
+                                    hot=hot_meals(feed))
 
 
 def run_undelivered_selections(spark: SparkSession, source_dir: str,

@@ -90,7 +90,8 @@ def selection_reference_flags(selections: DataFrame, athletes: DataFrame, delive
     flagged = (selections
                .join(bad_values("athlete_pid", athletes, "pid", "_bad_athlete"), "athlete_pid", "left")
                .join(bad_values("did", deliveries, "did", "_bad_delivery"), "did", "left"))
-    flagged = join_on_hot_key(flagged, bad_values("mid", meals_table, "mid", "_bad_meal"), ["mid"], "left", salts)
+    flagged = join_on_hot_key(flagged, bad_values("mid", meals_table, "mid", "_bad_meal"), ["mid"], "left", salts,
+                              hot=choices.hot_meals(selections))
     reasons = F.array_compact(F.array(
         F.when(F.col("_bad_athlete"), F.lit("unknown athlete")),
         F.when(F.col("_bad_delivery"), F.lit("unknown delivery")),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.expressions import EXACT, round_half_away_ratio, scaled
-from platewise.operators.relational import join_on_hot_key
+from platewise.operators.relational import hot_keys, join_on_hot_key
 from platewise.sources.tables import read_tables
 
 MEASURES = ["calories", "protein_grams", "carb_grams", "fat_grams"]
@@ -223,7 +223,8 @@ def average_calories(athletes: DataFrame, selections: DataFrame, nutrition: Data
     counts = (selections.where(F.col("mid").isNotNull())
               .groupBy("athlete_pid", "mid").agg(F.count(F.lit(1)).alias("n")))
     calories = nutrition.where(F.col("total_calories").isNotNull()).select("mid", "total_calories")
-    weighted = join_on_hot_key(counts, calories, ["mid"], "inner", salts)
+    hot = hot_keys(selections.select("mid").where(F.col("mid").isNotNull()), ["mid"])
+    weighted = join_on_hot_key(counts, calories, ["mid"], "inner", salts, hot=hot)
     contribution = (F.col("total_calories").cast("decimal(28,8)")
                     * F.col("n").cast("decimal(9,0)"))
     per_athlete = (weighted.groupBy("athlete_pid")
