@@ -9,6 +9,7 @@ written, and the written tables cut the lineage of later steps.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,7 +185,7 @@ def check_table(name: str, table: DataFrame, raw: dict[str, DataFrame]) -> DataF
     return out.select(*table.columns, "reason")
 
 
-def load_raw_tables(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def load_raw_tables(spark: SparkSession, source_dir: str, out_dir: str, parallel_tables: int = 4) -> DataFrame:
     """Load all twelve meal-delivery tables, quarantine bad rows and write clean tables.
 
     For each table the checked rows are checkpointed, bad rows go to
@@ -194,7 +195,8 @@ def load_raw_tables(spark: SparkSession, source_dir: str, out_dir: str) -> DataF
     back from what was written.
     """
     raw = read_tables(spark, source_dir, list(schemas.MEAL_TABLES))
-    for name in schemas.MEAL_TABLES:
+
+    def load_one(name: str) -> None:
         checked = check_table(name, raw[name], raw).checkpoint(eager=True)
         bad = checked.where(F.col("reason").isNotNull())
         (bad.select(F.to_json(F.struct(*raw[name].columns)).alias("row"), "reason")
@@ -203,6 +205,11 @@ def load_raw_tables(spark: SparkSession, source_dir: str, out_dir: str) -> DataF
         if name == "selections":
             good = choices.current_selections(good)
         good.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    # The tables are independent: submitting their jobs concurrently lets small tables
+    # share the cluster instead of each leaving most cores idle.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        list(pool.map(load_one, schemas.MEAL_TABLES))
     counts = [spark.read.schema(schemas.MEAL_TABLES[n]).parquet(f"{out_dir}/{n}")
               .select(F.lit(n).alias("table_name"), F.lit("clean").alias("outcome"))
               for n in schemas.MEAL_TABLES]
