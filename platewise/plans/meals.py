@@ -285,8 +285,9 @@ def run_macro_percentages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_macro_percentages_of_meal(spark: SparkSession, source_dir: str, mid: int = 1) -> DataFrame:
-    ids = spark.range(1).select(F.lit(mid).cast("bigint").alias("mid"))
-    return macro_percentages_of_meals(run_macro_percentages(spark, source_dir), ids).select(*PERCENTAGES)
+    """One meal's percentages; the id filter is pushed below the rollup to the recipe scan."""
+    pct = run_macro_percentages(spark, source_dir)
+    return pct.where(F.col("mid") == F.lit(mid)).select(*PERCENTAGES)
 
 
 def run_average_calories(spark: SparkSession, source_dir: str) -> DataFrame:
