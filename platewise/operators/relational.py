@@ -33,15 +33,16 @@ def not_in(probe: DataFrame, probe_col: str, values: DataFrame, value_col: str)
     If the value set holds a NULL nothing qualifies; if it is empty every probe row
     qualifies, NULL probes included; otherwise NULL probes are dropped. The set difference
     is an anti-join on the distinct non-null values (shuffled or broadcast as AQE decides);
-    the two guards are one-row scalar subqueries, so the full value set is never broadcast.
+    the guard is one scalar subquery (has a NULL, is non-empty), so the full value set is
+    never broadcast.
     """
     column = F.col(value_col)
     keys = values.select(column.alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    has_null = values.select(F.max(column.isNull()).alias("_has_null")).scalar()
-    non_empty = values.select(F.count(F.lit(1)) > 0).scalar()
+    guard = values.select(F.struct(F.max(column.isNull()).alias("has_null"),
+                                   (F.count(F.lit(1)) > 0).alias("non_empty"))).scalar()
     kept = probe.join(keys, probe[probe_col] == keys["_v"], "left_anti")
-    return kept.where(~F.coalesce(has_null, F.lit(False))
-                      & (F.col(probe_col).isNotNull() | ~non_empty))
+    return kept.where(~F.coalesce(guard["has_null"], F.lit(False))
+                      & (F.col(probe_col).isNotNull() | ~guard["non_empty"]))
 
 
 def contains_all(df: DataFrame, group_col: str, item_col: str, items: Sequence) -> DataFrame:

@@ -243,8 +243,9 @@ def undelivered_selections(selections: DataFrame, deliveries: DataFrame, people:
     """Pending-delivery report: every chosen meal of a delivery after ``as_of``.
 
     Delivery-side dimensions (address, contact) are joined to the filtered deliveries first,
-    so the large selection side meets them in one join on ``did``; people and roster are
-    then joined on the athlete, reusing one partitioning; the meal join is salted.
+    so the large selection side meets them in one join on ``did``, on the same partitioning
+    its de-duplication used; people and roster are then joined on the athlete, reusing one
+    partitioning; the meal join is salted.
     """
     as_of_ts = timestamp_literal(as_of)
     persons = people.distinct()
@@ -256,7 +257,8 @@ def undelivered_selections(selections: DataFrame, deliveries: DataFrame, people:
                               F.coalesce("address2", F.lit("")).alias("address2"),
                               "city", "state", "zip_code")
     delivery_info = pending.join(places, "address_aid").join(contacts, "contact_pid")
-    chosen = selections.select(*SELECTION_COLUMNS).where(F.col("mid").isNotNull()).distinct()
+    chosen = (selections.select(*SELECTION_COLUMNS).where(F.col("mid").isNotNull())
+              .repartition("did").distinct())
     athletes = persons.select(F.col("pid").alias("athlete_pid"),
                               full_name("first_name", "last_name").alias("athlete_name"))
     members = roster.distinct().select("athlete_pid", "position")

@@ -221,13 +221,13 @@ def parts_at_or_above_average_price(part: DataFrame) -> DataFrame:
     """Parts priced at or above the mean list price, compared exactly.
 
     Prices are read as exact decimals and the test ``price >= sum / n`` is cross-multiplied
-    to ``price * n >= sum``, so a price exactly at the mean is kept. Sum and count are
-    scalar subqueries evaluated once.
+    to ``price * n >= sum``, so a price exactly at the mean is kept. Sum and count come
+    from one scalar subquery evaluated once.
     """
     price = F.col("p_retailprice").cast("decimal(23,10)")
-    total = part.select(F.sum(price)).scalar()
-    count = part.select(F.count("p_retailprice").cast("decimal(14,0)")).scalar()
-    return (part.where(price * count >= total)
+    stats = part.select(F.struct(F.sum(price).alias("total"),
+                                 F.count("p_retailprice").cast("decimal(14,0)").alias("n"))).scalar()
+    return (part.where(price * stats["n"] >= stats["total"])
             .select("p_partkey", "p_name").orderBy(F.col("p_name").desc_nulls_first()))
 
 
