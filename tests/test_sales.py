@@ -99,3 +99,19 @@ def test_colocated_pairs_plan_is_salted_equi_join(spark, small_dir):
     plan = sales.run_colocated_customer_supplier_pairs(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert F is not None
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+def test_alternative_forms_agree(spark, request, which):
+    source = request.getfixturevalue(which)
+    orders = spark.read.parquet(f"{source}/orders.parquet")
+    idle = sorted(sales.run_idle_customers(spark, source).collect())
+    idle_not_in = sorted(sales.run_idle_customers_not_in(spark, source).collect())
+    if orders.where(F.col("o_custkey").isNull()).count():
+        assert idle_not_in == []
+    else:
+        assert idle_not_in == idle
+    per_line = {r.s_nationkey for r in sales.run_supplier_nations_per_line(spark, source).collect()}
+    per_supplier = {r.s_nationkey for r in sales.run_supplier_nations_for_customer(spark, source).collect()}
+    assert per_line == per_supplier
+    assert sales.run_supplier_nations_per_line(spark, source).count() >= len(per_supplier)
