@@ -87,7 +87,7 @@ def validated_append(spark: SparkSession, target_path: str, batch: DataFrame,
     The batch is conformed and checkpointed to the shared checkpoint folder first, so the
     rules and the write see exactly the same rows even if the source changes or an
     executor is lost. Each rule receives the batch and the current target, so key rules can
-    span both. Only per-rule counts reach the driver.
+    span both. Only per-rule counts reach the Spark driver.
     """
     target = read_parquet_or_none(spark, target_path, schema)
     table_schema = schema or target.schema

@@ -1,5 +1,5 @@
 """Data-quality checks: each rule of a table's declaration becomes a distributed job that
-returns the violating rows (or keys), never a per-row test on the driver.
+returns the violating rows (or keys), never a per-row test on the Spark driver.
 
 NULL handling follows SQL constraint semantics: CHECK and FOREIGN KEY rules let an unknown
 value pass, NOT NULL and PRIMARY KEY rules do not.

@@ -55,7 +55,7 @@ def transitive_prerequisites(courses: DataFrame, prerequisites: DataFrame, cours
     anti-join, and the rest become the next frontier. Every node enters once, so the loop
     ends on cyclic graphs; the start course appears only if a cycle leads back to it. The
     reached set is checkpointed each round to keep the plan from growing with the depth.
-    The driver only sees whether the frontier is empty.
+    The Spark driver only sees whether the frontier is empty.
     """
     spark = courses.sparkSession
     edges = prerequisites.select("course_num", "pre_req_num").where(

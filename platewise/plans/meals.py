@@ -132,8 +132,8 @@ def macro_percentages_of_meals(percentages: DataFrame, meal_ids: DataFrame) -> D
 def ratio_targets(ratios: DataFrame, corrected_fat: bool = False) -> DataFrame:
     """Target macro percentages per (position, sport, hours_before_game).
 
-    The fat target is computed from the carbs multiplier, as the original function does;
-    ``corrected_fat=True`` uses the fat multiplier instead. Rows whose multipliers sum to
+    By default the fat target is computed from the carbs multiplier, which is how these
+    targets have always been published; ``corrected_fat=True`` uses the fat multiplier. Rows whose multipliers sum to
     zero have no target. Repeated ratio rows are copies and count once.
     """
     keys = ["position", "sport", "hours_before_game"]
