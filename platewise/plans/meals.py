@@ -133,8 +133,9 @@ def ratio_targets(ratios: DataFrame, corrected_fat: bool = False) -> DataFrame:
     """Target macro percentages per (position, sport, hours_before_game).
 
     By default the fat target is computed from the carbs multiplier, which is how these
-    targets have always been published; ``corrected_fat=True`` uses the fat multiplier. Rows whose multipliers sum to
-    zero have no target. Repeated ratio rows are copies and count once.
+    targets have always been published; ``corrected_fat=True`` uses the fat multiplier.
+    Rows whose multipliers sum to zero have no target. Repeated ratio rows are copies and
+    count once.
     """
     keys = ["position", "sport", "hours_before_game"]
     carbs, protein, fat = (F.col(c).cast("double") for c in

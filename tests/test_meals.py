@@ -73,3 +73,26 @@ def test_band_join_plan_has_no_nested_loop(spark, small_dir):
     df = meals.run_meal_target_matches(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_ratio_match_golden_both_fat_rules(spark):
+    # Worked example: five meals' percentages (protein, fat, carb) and one made-up target of
+    # carbs:protein:fat = 4:2:1 for a made-up position.
+    rows = [(1, 28.6123, 29.7568, 41.6309), (2, 16.2437, 2.5381, 81.2183), (3, 32.9916, 35.6011, 31.4073),
+            (4, 47.2772, 2.7228, 50.0), (5, 19.3548, 18.4751, 62.1701)]
+    pct = spark.createDataFrame(rows, "mid long, protein_percentage double, fat_percentage double, carb_percentage double")
+    ratios = spark.createDataFrame([("Wing", "Rugby", 2, 4, 2, 1)],
+                                   "position string, sport string, hours_before_game int, carbs_multiplier int, "
+                                   "protein_multiplier int, fat_multiplier int").select(
+        "position", "sport", "hours_before_game",
+        *[F.col(c).cast("decimal(12,4)").alias(c) for c in ("carbs_multiplier", "protein_multiplier", "fat_multiplier")])
+
+    def ids(threshold, corrected):
+        got = meals.meals_for_ratio(pct, ratios, "Wing", "Rugby", 2, threshold, corrected_fat=corrected)
+        return sorted(r.mid for r in got.collect())
+
+    assert ids(20, False) == []
+    assert ids(20, True) == [1, 4, 5]
+    assert ids(30, False) == [1, 3]
+    assert ids(30, True) == [1, 2, 3, 4, 5]
+    assert meals.meals_for_ratio(pct, ratios, "Wing", "Rugby", 3, 30).count() == 0
