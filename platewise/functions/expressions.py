@@ -38,8 +38,21 @@ def scaled(amount: Column | str, servings: Column | str, fallback: bool = True)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in microseconds, exact for timestamps without time zone."""
-    return F.timestamp_diff("MICROSECOND", col_or(start), col_or(end))
+    """``end - start`` in microseconds, exact for timestamps without time zone.
+
+    Subtracting two zone-free timestamps gives a day-time interval that ignores the session
+    time zone; its fields are summed into microseconds. (``timestamp_diff`` would route the
+    values through the session zone and move a wall-clock time inside a daylight-saving gap
+    by an hour.)
+    """
+    interval = col_or(end) - col_or(start)
+
+    def field(name: str) -> Column:
+        return F.extract(F.lit(name), interval)
+
+    whole = (field("DAY").cast("bigint") * 86_400_000_000 + field("HOUR").cast("bigint") * 3_600_000_000
+             + field("MINUTE").cast("bigint") * 60_000_000)
+    return whole + (field("SECOND") * 1_000_000).cast("bigint")
 
 
 def floor_div(numerator: Column, denominator: int) -> Column:
