@@ -6,7 +6,6 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,11 +79,6 @@ def round_half_away_ratio(numerator: Column, count: Column) -> Column:
     return F.when(numerator < 0, -rounded).otherwise(rounded)
 
 
-def as_exact(value) -> Column:
-    """A Python number as an exact decimal literal."""
-    return F.lit(Decimal(str(value)))
-
-
 def timestamp_literal(value: str | dt.datetime) -> Column:
     """A timestamp-without-time-zone literal, so comparisons never depend on the session zone."""
     if isinstance(value, dt.datetime):

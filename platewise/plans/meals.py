@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.expressions import EXACT, round_half_away_ratio, scaled
+from platewise.functions.expressions import EXACT, round_half_away_ratio, scaled, within
 from platewise.operators.relational import hot_keys, join_on_hot_key
 from platewise.sources.tables import read_tables
 
@@ -181,11 +181,10 @@ def match_targets(percentages: DataFrame, targets: DataFrame, threshold: float)
                         & F.col("carb_percentage").isNotNull())
                  .withColumn("_cb", F.floor(F.col("carb_percentage") / width).cast("bigint"))
                  .withColumn("_pb", F.floor(F.col("protein_percentage") / width).cast("bigint")))
-    t = F.lit(width)
     matched = meal_bins.join(F.broadcast(binned_targets), ["_cb", "_pb"]).where(
-        (F.abs(F.col("carb_percentage") - F.col("carb_target")) < t)
-        & (F.abs(F.col("protein_percentage") - F.col("protein_target")) < t)
-        & (F.abs(F.col("fat_percentage") - F.col("fat_target")) < t))
+        within(F.col("carb_percentage"), F.col("carb_target"), width)
+        & within(F.col("protein_percentage"), F.col("protein_target"), width)
+        & within(F.col("fat_percentage"), F.col("fat_target"), width))
     return matched.select(*target_keys, "mid")
 
 
