@@ -210,7 +210,7 @@ def top_meals_per_sport(current: DataFrame, deliveries: DataFrame, teams: DataFr
         "sport", "mid", "n_selections", "rank")
 
 
-def approx_distinct_athletes_per_meal(selections: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_athletes_per_meal(selections: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct athletes per meal over all raw rows (HyperLogLog++ sketches).
 
     Each task builds one sketch per meal and only sketches are shuffled, so the hot meal
