@@ -107,39 +107,36 @@ def run_meal_popularity_stream(spark: SparkSession, source_dir: str, out_dir: st
 # ---------------------------------------------------------------------------------------
 # Kitchen counts: current choice per (athlete, delivery) as state, counts per day and meal.
 
-def track_current_choices(stream: DataFrame, deliveries: DataFrame, updates_dir: str,
-                          checkpoint_dir: str, once: bool = True):
+def track_current_choices(stream: DataFrame, updates_dir: str, checkpoint_dir: str, once: bool = True):
     """Keep each (athlete, delivery)'s current choice in the state store as choices arrive.
 
-    The stream is joined to the static deliveries (unknown deliveries drop out) and
-    aggregated per (athlete, delivery) with ``max(struct(made_at, mid, event_date))``:
+    The stream is aggregated per (athlete, delivery) with ``max(struct(made_at, mid))``:
     struct order is the choice order (later first, then larger meal, a NULL meal lowest),
     so the running maximum is the current choice. The aggregation runs in the JVM state
-    store; in update mode each micro-batch emits only the keys whose choice changed, and
-    writes them to its own folder.
+    store; in update mode each micro-batch emits only the keys whose choice changed and
+    writes them to its own folder. Nothing else is joined per micro-batch: the delivery
+    (and its day) is part of the key and is looked up when the counts are read.
     """
-    days = deliveries.select("did", F.to_date("event_time").alias("event_date"))
-    current = (stream.join(days, "did")
-               .groupBy("athlete_pid", "did")
-               .agg(F.max(F.struct("made_at", "mid", "event_date")).alias("choice"))
-               .select("athlete_pid", "did", "choice.mid", "choice.event_date"))
+    current = (stream.groupBy("athlete_pid", "did")
+               .agg(F.max(F.struct("made_at", "mid")).alias("choice"))
+               .select("athlete_pid", "did", "choice.mid"))
     writer = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_write_epoch(updates_dir)))
     return _trigger(writer, once).start()
 
 
-def kitchen_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
+def kitchen_counts(spark: SparkSession, updates_dir: str, deliveries: DataFrame) -> DataFrame:
     """Per-day meal counts of the current choices in the written updates.
 
     Each key's latest update (highest micro-batch id) is its current choice, so a changed
-    choice leaves its old meal's count; counts that fall to zero have no row.
+    choice leaves its old meal's count; choices of unknown deliveries are dropped, and
+    counts that fall to zero have no row.
     """
-    updates = spark.read.schema("athlete_pid long, did long, mid long, event_date date, epoch long").parquet(
-        updates_dir)
-    latest = updates.groupBy("athlete_pid", "did").agg(
-        F.max_by(F.struct("mid", "event_date"), "epoch").alias("choice"))
-    return (latest.where(F.col("choice.mid").isNotNull())
-            .groupBy(F.col("choice.event_date").alias("event_date"), F.col("choice.mid").alias("mid"))
+    updates = spark.read.schema("athlete_pid long, did long, mid long, epoch long").parquet(updates_dir)
+    latest = (updates.groupBy("athlete_pid", "did").agg(F.max_by("mid", "epoch").alias("mid"))
+              .where(F.col("mid").isNotNull()))
+    days = deliveries.select("did", F.to_date("event_time").alias("event_date"))
+    return (latest.join(days, "did").groupBy("event_date", "mid")
             .agg(F.count(F.lit(1)).alias("n_selections")))
 
 
@@ -148,9 +145,9 @@ def run_kitchen_counts_stream(spark: SparkSession, source_dir: str, out_dir: str
                               deliveries_dir: str | None = None) -> DataFrame:
     out = out_dir or new_work_dir(spark, "kitchen_counts_stream")
     stream = read_table_stream(spark, source_dir, "selections", max_files_per_trigger)
+    _run(track_current_choices(stream, f"{out}/updates", f"{out}/checkpoint"))
     deliveries = read_table(spark, deliveries_dir or source_dir, "deliveries")
-    _run(track_current_choices(stream, deliveries, f"{out}/updates", f"{out}/checkpoint"))
-    return kitchen_counts(spark, f"{out}/updates")
+    return kitchen_counts(spark, f"{out}/updates", deliveries)
 
 
 # ---------------------------------------------------------------------------------------
