@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from platewise import schemas
 from platewise.sources.tables import read_table, read_table_stream
-from platewise.sources.workspace import new_work_dir
+from platewise.sources.workspace import new_work_dir, read_parquet_or_none
 
 SELECTION_SCHEMA = schemas.MEAL_TABLES["selections"]
 
@@ -73,41 +73,87 @@ def run_selections_stream_dedupe(spark: SparkSession, source_dir: str, out_dir:
 # ---------------------------------------------------------------------------------------
 # Running counts of selection rows per meal and day of choice.
 
-def _write_epoch(folder: str):
+COMPACT_EVERY = 20
+
+
+def _epochs(df: DataFrame | None, kind: str) -> list[int]:
+    if df is None:
+        return []
+    marker = f"kind={kind}/epoch="
+    return sorted({int(p.split(marker)[1].split("/")[0]) for p in df.inputFiles() if marker in p})
+
+
+def read_latest(spark: SparkSession, log_dir: str, keys: list[str], schema: str,
+                before: int | None = None) -> DataFrame:
+    """The latest values per key in an update log, optionally only from micro-batches < ``before``.
+
+    The log holds ``kind=delta/epoch=N`` folders (keys changed by micro-batch N) and, every
+    few micro-batches, ``kind=full/epoch=N`` snapshots of all keys. Only the newest usable
+    snapshot and the deltas after it are read, so reads stay bounded as the stream runs.
+    """
+    stored = read_parquet_or_none(spark, log_dir, f"{schema}, kind string, epoch long")
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    fulls = [e for e in _epochs(stored, "full") if before is None or e < before]
+    since = fulls[-1] if fulls else -1
+    rows = stored.where(((F.col("kind") == "full") & (F.col("epoch") == since))
+                        | ((F.col("kind") == "delta") & (F.col("epoch") > since)))
+    if before is not None:
+        rows = rows.where(F.col("epoch") < before)
+    values = [c.split(" ")[0] for c in schema.split(", ") if c.split(" ")[0] not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _write_epoch(log_dir: str, keys: list[str], schema: str, compact_every: int = COMPACT_EVERY):
+    """A ``foreachBatch`` writer for an update log with periodic full snapshots.
+
+    Every micro-batch writes its changed keys to ``kind=delta/epoch=<id>``; every
+    ``compact_every`` micro-batches it also writes the resolved latest values of all keys to
+    ``kind=full/epoch=<id>``. Both writes overwrite their own folder, so a replayed
+    micro-batch leaves the same files.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/epoch={epoch_id}")
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{log_dir}/kind=delta/epoch={epoch_id}")
+        if epoch_id > 0 and epoch_id % compact_every == 0:
+            snapshot = read_latest(spark, log_dir, keys, schema, before=epoch_id + 1)
+            snapshot.write.mode("overwrite").parquet(f"{log_dir}/kind=full/epoch={epoch_id}")
     return write
 
 
-def count_meal_popularity(stream: DataFrame, updates_dir: str, checkpoint_dir: str, once: bool = True):
+def count_meal_popularity(stream: DataFrame, updates_dir: str, checkpoint_dir: str, once: bool = True,
+                          compact_every: int = COMPACT_EVERY):
     """Keep running row counts per (mid, made_date); each micro-batch writes its changed counts."""
     counts = (stream.where(F.col("mid").isNotNull())
               .groupBy("mid", F.to_date("made_at").alias("made_date"))
               .agg(F.count(F.lit(1)).alias("n_rows")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_write_epoch(updates_dir)))
+              .foreachBatch(_write_epoch(updates_dir, POPULARITY_KEYS, POPULARITY_SCHEMA, compact_every)))
     return _trigger(writer, once).start()
 
 
-def latest_counts(spark: SparkSession, updates_dir: str, keys: list[str], value: str) -> DataFrame:
-    """The current value per key: the one written by the latest micro-batch that changed it."""
-    updates = spark.read.parquet(updates_dir)
-    return updates.groupBy(*keys).agg(F.max_by(value, "epoch").alias(value))
+POPULARITY_KEYS = ["mid", "made_date"]
+POPULARITY_SCHEMA = "mid long, made_date date, n_rows long"
+CHOICE_KEYS = ["athlete_pid", "did"]
+CHOICE_SCHEMA = "athlete_pid long, did long, mid long"
 
 
 def run_meal_popularity_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               compact_every: int = COMPACT_EVERY) -> DataFrame:
     out = out_dir or new_work_dir(spark, "meal_popularity_stream")
     stream = read_table_stream(spark, source_dir, "selections", max_files_per_trigger)
-    _run(count_meal_popularity(stream, f"{out}/updates", f"{out}/checkpoint"))
-    return latest_counts(spark, f"{out}/updates", ["mid", "made_date"], "n_rows").select(
+    _run(count_meal_popularity(stream, f"{out}/updates", f"{out}/checkpoint", compact_every=compact_every))
+    return read_latest(spark, f"{out}/updates", POPULARITY_KEYS, POPULARITY_SCHEMA).select(
         "mid", "made_date", F.col("n_rows").cast("bigint"))
 
 
 # ---------------------------------------------------------------------------------------
 # Kitchen counts: current choice per (athlete, delivery) as state, counts per day and meal.
 
-def track_current_choices(stream: DataFrame, updates_dir: str, checkpoint_dir: str, once: bool = True):
+def track_current_choices(stream: DataFrame, updates_dir: str, checkpoint_dir: str, once: bool = True,
+                          compact_every: int = COMPACT_EVERY):
     """Keep each (athlete, delivery)'s current choice in the state store as choices arrive.
 
     The stream is aggregated per (athlete, delivery) with ``max(struct(made_at, mid))``:
@@ -121,7 +167,7 @@ def track_current_choices(stream: DataFrame, updates_dir: str, checkpoint_dir: s
                .agg(F.max(F.struct("made_at", "mid")).alias("choice"))
                .select("athlete_pid", "did", "choice.mid"))
     writer = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_write_epoch(updates_dir)))
+              .foreachBatch(_write_epoch(updates_dir, CHOICE_KEYS, CHOICE_SCHEMA, compact_every)))
     return _trigger(writer, once).start()
 
 
@@ -132,9 +178,7 @@ def kitchen_counts(spark: SparkSession, updates_dir: str, deliveries: DataFrame)
     choice leaves its old meal's count; choices of unknown deliveries are dropped, and
     counts that fall to zero have no row.
     """
-    updates = spark.read.schema("athlete_pid long, did long, mid long, epoch long").parquet(updates_dir)
-    latest = (updates.groupBy("athlete_pid", "did").agg(F.max_by("mid", "epoch").alias("mid"))
-              .where(F.col("mid").isNotNull()))
+    latest = read_latest(spark, updates_dir, CHOICE_KEYS, CHOICE_SCHEMA).where(F.col("mid").isNotNull())
     days = deliveries.select("did", F.to_date("event_time").alias("event_date"))
     return (latest.join(days, "did").groupBy("event_date", "mid")
             .agg(F.count(F.lit(1)).alias("n_selections")))
@@ -142,10 +186,11 @@ def kitchen_counts(spark: SparkSession, updates_dir: str, deliveries: DataFrame)
 
 def run_kitchen_counts_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None,
-                              deliveries_dir: str | None = None) -> DataFrame:
+                              deliveries_dir: str | None = None,
+                              compact_every: int = COMPACT_EVERY) -> DataFrame:
     out = out_dir or new_work_dir(spark, "kitchen_counts_stream")
     stream = read_table_stream(spark, source_dir, "selections", max_files_per_trigger)
-    _run(track_current_choices(stream, f"{out}/updates", f"{out}/checkpoint"))
+    _run(track_current_choices(stream, f"{out}/updates", f"{out}/checkpoint", compact_every=compact_every))
     deliveries = read_table(spark, deliveries_dir or source_dir, "deliveries")
     return kitchen_counts(spark, f"{out}/updates", deliveries)
 

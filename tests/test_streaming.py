@@ -69,3 +69,15 @@ def test_replayed_micro_batch_does_not_double_count(spark, odd_dir):
     ss.run_meal_popularity_stream(spark, feed, out_dir=out, max_files_per_trigger=1)
     again = ss.run_meal_popularity_stream(spark, feed, out_dir=out, max_files_per_trigger=1)
     assert_same(again, odd_dir, ss.MEAL_POPULARITY_STREAM_SQL)
+
+
+def test_compacted_logs_give_the_same_answer(spark, odd_dir):
+    feed = _split_feed(spark, odd_dir, 7)
+    out = tempfile.mkdtemp(prefix="platewise-out-")
+    popularity = ss.run_meal_popularity_stream(spark, feed, out_dir=out, max_files_per_trigger=1, compact_every=2)
+    assert_same(popularity, odd_dir, ss.MEAL_POPULARITY_STREAM_SQL)
+    assert any("kind=full" in p for p in spark.read.parquet(f"{out}/updates").inputFiles())
+    out = tempfile.mkdtemp(prefix="platewise-out-")
+    counts = ss.run_kitchen_counts_stream(spark, feed, out_dir=out, max_files_per_trigger=1,
+                                          deliveries_dir=odd_dir, compact_every=2)
+    assert_same(counts, odd_dir, ss.KITCHEN_COUNTS_STREAM_SQL)
