@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from platewise import schemas
 from platewise.operators import load, quality
-from platewise.operators.relational import join_on_hot_key
+from platewise.operators.relational import hot_keys, join_on_hot_key
 from platewise.plans import audits, choices, meals
 from platewise.sources.tables import read_table, read_tables
 from platewise.sources.workspace import checkpoint_root, new_work_dir, read_parquet_or_none
@@ -175,7 +175,8 @@ def check_table(name: str, table: DataFrame, raw: dict[str, DataFrame]) -> DataF
         flag = f"_orphan_{column}"
         bad = quality.orphans(table, column, raw[parent], parent_col).select(
             F.col("value").alias(column), F.lit(True).alias(flag))
-        rows = rows.join(bad, column, "left")
+        hot = hot_keys(table.select(column).where(F.col(column).isNotNull()), [column])
+        rows = join_on_hot_key(rows, bad, [column], "left", hot=hot)
         checks.append(F.when(F.col(flag), F.lit(f"unknown {column}")))
     rule = _domain_rules().get(name)
     if rule is not None:
