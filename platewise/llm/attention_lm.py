@@ -101,58 +101,70 @@ class AttentionModel:
         pair = lambda y: np.concatenate([np.concatenate([np.zeros_like(y[:1]), y[:-1]]), y], axis=1)
         keys, values = pair(k), pair(v)
         seen = pair(owners + 1)
-        scores = q @ keys.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + p["near"][self.distance]
-        scores[~(self.behind & (seen[:, None, :] == owners[:, :, None] + 1))] = -1e9
-        scores -= scores.max(-1, keepdims=True)
-        look = np.exp(scores)
+        q *= np.float32(WIDTH ** -0.5)
+        # arrays are changed in place: new ones cost more than the arithmetic
+        look = q @ keys.transpose(0, 2, 1)
+        look += np.where(self.behind, p["near"][self.distance], np.float32(-1e9))
+        mixed = np.flatnonzero(seen[:, 0] != seen[:, -1])
+        look[mixed] -= np.float32(1e9) * (seen[mixed, None, :] != owners[mixed, :, None] + 1)
+        look -= look.max(-1, keepdims=True)
+        np.exp(look, out=look)
         look /= look.sum(-1, keepdims=True)
         found = (look @ values).reshape(n, WIDTH)
-        hidden = np.maximum(x @ p["own"] + found @ p["mix"] + p["shift"], 0)
+        hidden = x @ p["own"]
+        hidden += found @ p["mix"]
+        hidden += p["shift"]
+        np.maximum(hidden, 0, out=hidden)
         group, member = np.divmod(ids, SIDE)
-        first = hidden @ p["class"] + p["class0"]
-        first -= first.max(1, keepdims=True)
-        chances = np.exp(first)
-        total = chances.sum(1)
+        chances = hidden @ p["class"]
+        chances += p["class0"]
+        chances -= chances.max(1, keepdims=True)
         rows = np.arange(n)
-        out = first[rows, group] - np.log(total)
+        out = chances[rows, group]
+        np.exp(chances, out=chances)
+        total = chances.sum(1)
+        out -= np.log(total)
         order = np.argsort(group, kind="stable")
         cuts = np.searchsorted(group[order], np.arange(SIDE + 1))
+        hidden = hidden[order]
         if learn:
             chances /= total[:, None]
             chances[rows, group] -= 1
             slope = {name: np.zeros_like(value) for name, value in p.items()}
-            slope["class"], slope["class0"] = hidden.T @ chances, chances.sum(0)
+            slope["class"], slope["class0"] = hidden.T @ chances[order], chances.sum(0)
             up = chances @ p["class"].T
         for c in np.flatnonzero(np.diff(cuts)).tolist():
             at = order[cuts[c]:cuts[c + 1]]
-            second = hidden[at] @ p["member"][c] + p["member0"][c]
-            second -= second.max(1, keepdims=True)
-            inner = np.exp(second)
-            sums = inner.sum(1)
+            own = hidden[cuts[c]:cuts[c + 1]]
+            inner = own @ p["member"][c]
+            inner += p["member0"][c]
+            inner -= inner.max(1, keepdims=True)
             here = np.arange(len(at))
-            out[at] += second[here, member[at]] - np.log(sums)
+            chosen = inner[here, member[at]]
+            np.exp(inner, out=inner)
+            sums = inner.sum(1)
+            out[at] += chosen - np.log(sums)
             if learn:
                 inner /= sums[:, None]
                 inner[here, member[at]] -= 1
-                slope["member"][c], slope["member0"][c] = hidden[at].T @ inner, inner.sum(0)
+                slope["member"][c], slope["member0"][c] = own.T @ inner, inner.sum(0)
                 up[at] += inner @ p["member"][c].T
         if not learn:
             return out
-        up *= hidden > 0
+        up[order] *= hidden > 0
         slope["own"], slope["mix"], slope["shift"] = x.T @ up, found.T @ up, up.sum(0)
         down = up @ p["own"].T
         taken = (up @ p["mix"].T).reshape(-1, BLOCK, WIDTH)
         d_look = taken @ values.transpose(0, 2, 1)
         d_scores = look * (d_look - (d_look * look).sum(-1, keepdims=True))
         np.add.at(slope["near"], self.distance, d_scores.sum(0))
-        d_scores *= np.float32(WIDTH ** -0.5)
 
         def fold(y):  # the gradient of the block before goes back to where it came from
             own = y[:, BLOCK:].copy()
             own[:-1] += y[1:, :BLOCK]
             return own.reshape(n, WIDTH)
 
-        for name, grad in (("q", (d_scores @ keys).reshape(n, WIDTH)), ("k", fold(d_scores.transpose(0, 2, 1) @ q)),
+        for name, grad in (("q", (d_scores @ keys).reshape(n, WIDTH) * np.float32(WIDTH ** -0.5)), ("k", fold(d_scores.transpose(0, 2, 1) @ q)),
                            ("v", fold(look.transpose(0, 2, 1) @ taken))):
             slope[name] = x.T @ grad
             down += grad @ p[name].T
