@@ -87,5 +87,9 @@ def timestamp_literal(value: str | dt.datetime) -> Column:
 
 
 def within(value: Column, target: Column, threshold: float) -> Column:
-    """``|value - target| < threshold``; unknown when either side is NULL."""
-    return F.abs(value - target) < F.lit(float(threshold))
+    """``|value - target| < threshold``; unknown when either side is NULL.
+
+    The difference is rounded to nine decimals first, so one that equals the threshold fails
+    even if binary fractions put it a hair below.
+    """
+    return F.round(F.abs(value - target), 9) < F.lit(float(threshold))

@@ -179,3 +179,24 @@ WHERE hours_before_game IS NOT NULL AND hours_before_game NOT BETWEEN -2 AND 6
 """
 
 OVERLONG_ZIP_CODES_SQL = "SELECT aid, zip_code FROM addresses WHERE length(rtrim(zip_code, ' ')) > 6"
+
+
+def ambiguous_values(table: DataFrame, table_name: str, value: str, key: str) -> DataFrame:
+    """Non-null values of ``value`` that more than one ``key`` carries."""
+    return (table.where(F.col(value).isNotNull()).select(F.col(value).alias("value"), key).distinct()
+            .groupBy("value").agg(F.count(key).alias("n_ids")).where("n_ids > 1")
+            .select(F.lit(table_name).alias("table_name"), "value", "n_ids"))
+
+
+def run_repeated_alternate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-mail addresses and meal names by which a lookup would find several ids."""
+    t = read_tables(spark, source_dir, ["people", "meals"])
+    return ambiguous_values(t["people"], "people", "email", "pid").union(ambiguous_values(t["meals"], "meals", "name", "mid"))
+
+
+REPEATED_ALTERNATE_KEYS_SQL = """
+SELECT 'people' AS table_name, email AS value, count(DISTINCT pid) AS n_ids FROM people
+WHERE email IS NOT NULL GROUP BY email HAVING count(DISTINCT pid) > 1
+UNION ALL
+SELECT 'meals', name, count(DISTINCT mid) FROM meals WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT mid) > 1
+"""

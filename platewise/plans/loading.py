@@ -9,6 +9,7 @@ written, and the written tables cut the lineage of later steps.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -20,7 +21,7 @@ from platewise.operators import load, quality
 from platewise.operators.relational import hot_keys, join_on_hot_key
 from platewise.plans import audits, choices, meals
 from platewise.sources.tables import read_table, read_tables
-from platewise.sources.workspace import checkpoint_root, new_work_dir, read_parquet_or_none
+from platewise.sources.workspace import checkpoint_root, new_work_dir
 
 ROSTER_SCHEMA = schemas.MEAL_TABLES["roster"]
 RECIPE_DEFAULTS = {"number_of_servings": 1}
@@ -124,19 +125,26 @@ def run_validated_selections_load(spark: SparkSession, source_dir: str, out_dir:
 def upsert_current_selections(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of raw choices into the stored current-choice table at ``table_dir``.
 
-    Each merge writes a new version folder (``version=N``) from the previous version and the
-    batch, and the table is read from the highest version; a reader never sees a half-written
-    table and an interrupted merge leaves the previous version in place.
+    Each merge writes a new folder from the newest complete version and the batch. A version
+    counts only once Spark has marked it complete, and no folder name is used twice, so a
+    merge that was interrupted at any point leaves the table as it was and can be repeated.
+    Only one writer may merge at a time.
     """
     schema = schemas.MEAL_TABLES["selections"]
-    stored_all = read_parquet_or_none(spark, table_dir, schema)
-    versions = [int(p.split("version=")[1].split("/")[0])
-                for p in (stored_all.inputFiles() if stored_all is not None else []) if "version=" in p]
-    version = max(versions, default=0)
-    stored = spark.read.schema(schema).parquet(f"{table_dir}/version={version}") if versions else None
+    version, newest = max(_complete_versions(spark, table_dir), default=(0, None))
+    stored = spark.read.schema(schema).parquet(newest) if newest else None
     merged = choices.merge_current_selections(stored, batch.select(*choices.SELECTION_COLUMNS))
-    merged.write.mode("errorifexists").parquet(f"{table_dir}/version={version + 1}")
-    return spark.read.schema(schema).parquet(f"{table_dir}/version={version + 1}")
+    path = f"{table_dir}/version={version + 1}-{uuid.uuid4().hex}"
+    merged.write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _complete_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Number and folder of every version with the mark that Spark writes after its last file."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/version=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = [str(mark.getPath().getParent().toString()) for mark in found]
+    return [(int(folder.rsplit("version=", 1)[1].split("-")[0]), folder) for folder in folders]
 
 
 # ---------------------------------------------------------------------------------------

@@ -20,7 +20,7 @@ LINE_COLUMNS = ["mid", "meal_name", "iid", "ingredient_name"]
 PERCENTAGES = ["protein_percentage", "fat_percentage", "carb_percentage"]
 
 
-def _lines_with_ingredients(ingredients_in_meals: DataFrame, ingredients: DataFrame,
+def lines_with_ingredients(ingredients_in_meals: DataFrame, ingredients: DataFrame,
                             meals: DataFrame) -> DataFrame:
     """Distinct recipe lines with servings, ingredient attributes and meal name.
 
@@ -40,13 +40,13 @@ def _lines_with_ingredients(ingredients_in_meals: DataFrame, ingredients: DataFr
 def meal_ingredients(ingredients_in_meals: DataFrame, ingredients: DataFrame,
                      meals: DataFrame) -> DataFrame:
     """Every recipe line of every meal with the ingredient's unscaled base nutrients."""
-    joined = _lines_with_ingredients(ingredients_in_meals, ingredients, meals)
+    joined = lines_with_ingredients(ingredients_in_meals, ingredients, meals)
     return joined.select(*LINE_COLUMNS, "base_serving_size", "base_serving_unit", *MEASURES)
 
 
 def _scaled_lines(ingredients_in_meals: DataFrame, ingredients: DataFrame, meals: DataFrame,
                   fallback: bool) -> DataFrame:
-    joined = _lines_with_ingredients(ingredients_in_meals, ingredients, meals)
+    joined = lines_with_ingredients(ingredients_in_meals, ingredients, meals)
     servings = F.col("number_of_servings")
     return joined.select(
         *LINE_COLUMNS,

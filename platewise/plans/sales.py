@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators.relational import contains_all, join_on_hot_key, not_in
-from platewise.sources.tables import read_tables
+from platewise.sources.tables import read_table, read_tables
 
 SALES_TABLES = ["lineitem", "orders", "customer", "supplier", "part"]
 
@@ -295,6 +295,11 @@ def suppliers_outside_nations(supplier: DataFrame, nations: Sequence[int]) -> Da
     return supplier.where(~F.col("s_nationkey").isin(list(nations))).select("s_name")
 
 
+def supplier_named(supplier: DataFrame, name: str) -> DataFrame:
+    """Suppliers whose name equals ``name`` exactly."""
+    return supplier.where(F.col("s_name") == F.lit(name)).select("s_name", "s_nationkey")
+
+
 def parts_outside_brands_priced(part: DataFrame, brands: Sequence[str], min_price: float) -> DataFrame:
     """Parts of none of the listed brands priced at least ``min_price`` (all part columns)."""
     return part.where(~F.col("p_brand").isin(list(brands)) & (F.col("p_retailprice") >= F.lit(float(min_price))))
@@ -600,3 +605,10 @@ SELECT * FROM part WHERE p_brand <> 'Brand#2' AND p_brand <> 'Brand#4' AND p_ret
 ORDERS_OF_CUSTOMER_SQL = "SELECT * FROM orders WHERE o_custkey = 6"
 
 LINES_OF_SUPPLIERS_SQL = "SELECT * FROM lineitem WHERE l_suppkey IN (2, 3)"
+
+
+def run_supplier_named(spark: SparkSession, source_dir: str, name: str = "Supplier#000000007") -> DataFrame:
+    return supplier_named(read_table(spark, source_dir, "supplier"), name)
+
+
+SUPPLIER_NAMED_SQL = "SELECT s_name, s_nationkey FROM supplier WHERE s_name = 'Supplier#000000007'"

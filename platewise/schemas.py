@@ -140,7 +140,16 @@ SALES_TABLES: dict[str, StructType] = {
     ),
 }
 
-TABLES: dict[str, StructType] = {**MEAL_TABLES, **SALES_TABLES}
+# What athletes set and need, and what meals are meant for.
+NEED_TABLES: dict[str, StructType] = {
+    "custom_meal_ingredients": _schema(
+        ("athlete_pid", LongType()), ("did", LongType()), ("iid", LongType()), ("number_of_servings", AMOUNT)),
+    "meal_timeframes": _schema(("hours_before_game", IntegerType()), ("mid", LongType())),
+    "accommodative_meals": _schema(("mid", LongType()), ("accommodation", StringType())),
+    "athlete_accommodations": _schema(("athlete_pid", LongType()), ("accommodation", StringType())),
+}
+
+TABLES: dict[str, StructType] = {**MEAL_TABLES, **NEED_TABLES, **SALES_TABLES}
 
 # Declared integrity rules of the meal-delivery tables: primary keys, required columns,
 # references (child column -> parent table and column) and value domains.

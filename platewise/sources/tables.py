@@ -30,15 +30,13 @@ def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str]) -> d
 
 def read_table_stream(spark: SparkSession, source_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table's files as a stream source with the declared schema.
+    """The table as a stream source with the declared schema.
 
-    A file stream source watches a folder, so the stream reads ``source_dir`` and keeps only
-    the files of this table. New files dropped into the folder under the same name pattern
-    are picked up by later micro-batches.
+    The table may be one file, several files whose names start with its name, or a folder of
+    part files. Files that are added under the same pattern are picked up by later
+    micro-batches.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 TABLE_NAMES = [
     "people", "athletes", "teams", "sport_positions", "roster", "ratios", "ingredients",
     "meals", "ingredients_in_meals", "addresses", "deliveries", "selections",
+    "custom_meal_ingredients", "meal_timeframes", "accommodative_meals", "athlete_accommodations",
     "region", "nation", "customer", "supplier", "part", "orders", "lineitem",
 ]
 

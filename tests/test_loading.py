@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +97,20 @@ def test_upsert_batches_equal_one_merge(spark, odd_dir):
     assert sorted(current.collect()) == sorted(choices.current_selections(feed).collect())
 
 
+@pytest.mark.parametrize("files", [0, 1])
+def test_merge_after_an_interrupted_one(spark, odd_dir, files):
+    """An unfinished version, empty or with some of its files, does not count."""
+    feed = read_table(spark, odd_dir, "selections")
+    table = tempfile.mkdtemp(prefix="platewise-current-")
+    loading.upsert_current_selections(spark, table, feed.where("did % 2 = 0"))
+    broken = f"{table}/version=2-interrupted"
+    os.makedirs(broken)
+    if files:
+        pq.write_table(feed.limit(5).toArrow(), f"{broken}/part-00000.parquet")
+    current = loading.upsert_current_selections(spark, table, feed.where("did % 2 = 1"))
+    assert sorted(current.collect()) == sorted(choices.current_selections(feed).collect())
+
+
 def test_selection_load_quarantines_with_reasons(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="platewise-selload-")
     clean = loading.run_validated_selections_load(spark, odd_dir, out)

@@ -50,6 +50,16 @@ def test_restart_gives_batch_answer(spark, odd_dir, job, sql):
     assert_same(result, odd_dir, sql)
 
 
+@pytest.mark.parametrize("job,sql", [*JOBS, (ss.run_kitchen_counts_stream, ss.KITCHEN_COUNTS_STREAM_SQL)],
+                         ids=lambda x: getattr(x, "__name__", ""))
+def test_table_stored_as_a_folder_of_part_files(spark, odd_dir, job, sql):
+    folder = tempfile.mkdtemp(prefix="platewise-folder-")
+    spark.read.parquet(f"{odd_dir}/selections.parquet").repartition(3).write.parquet(f"{folder}/selections.parquet")
+    options = {"deliveries_dir": odd_dir} if job is ss.run_kitchen_counts_stream else {}
+    out = tempfile.mkdtemp(prefix="platewise-out-")
+    assert_same(job(spark, folder, out_dir=out, **options), odd_dir, sql)
+
+
 def test_kitchen_counts_follow_changed_choices_across_restarts(spark, odd_dir):
     feed = _split_feed(spark, odd_dir, 6)
     staging = tempfile.mkdtemp(prefix="platewise-staging-")
