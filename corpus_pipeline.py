@@ -31,7 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     taken = source_mix.mix_sources(docs).where("times > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    taken = taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "times")).alias("_copy"))
+    return taken.select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

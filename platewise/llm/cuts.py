@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 POSITION_BITS = 60
 DIGIT_BITS = 12
+MOST_BROADCAST = 100_000
 
 
 def cut_points(rows: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -18,14 +19,16 @@ def cut_points(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     Each step sums weights by the next 12 bits of the position, finds the bin in which the
     budget runs out, and looks only into that bin afterwards. A bin that weighs no more than
     the slack stays whole. The last bin counts in if that comes nearer to the budget. A
-    larger budget always takes all that a smaller one takes.
+    larger budget always takes all that a smaller one takes. Up to MOST_BROADCAST groups are
+    broadcast, so that a group with very many rows is not gathered for the joins.
     """
+    small = F.broadcast if budgets.count() <= MOST_BROADCAST else lambda df: df
     state = budgets.select("group", F.col("budget").alias("left"), "slack", F.lit(0).cast("long").alias("prefix"),
                            F.lit(None).cast("long").alias("cut"))
     kept = ["slack", "prefix", "cut", "left"]
     for shift in range(POSITION_BITS - DIGIT_BITS, -1, -DIGIT_BITS):
         digit = F.shiftright("position", shift).bitwiseAND((1 << DIGIT_BITS) - 1)
-        inside = (rows.alias("r").join(state.alias("s"), F.expr("r.group <=> s.group"))
+        inside = (rows.alias("r").join(small(state).alias("s"), F.expr("r.group <=> s.group"))
                   .where(F.shiftright("position", shift + DIGIT_BITS) == F.col("prefix")))
         bins = inside.groupBy("s.group", digit.alias("digit"), *kept).agg(F.sum("weight").alias("weight"))
         upto = F.sum("weight").over(Window.partitionBy("group").orderBy("digit"))

@@ -39,10 +39,10 @@ def kd_shards(docs: DataFrame, shards: int = 16, slack: float = 0.005, id_column
     tie = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 64 - text_bits), DIGIT_BITS) \
         + F.shiftrightunsigned(F.xxhash64(F.col(id_column)), 64 - DIGIT_BITS)
     rows = stored(docs.select(F.col(id_column).alias("id"), (F.octet_length(text) + 1).cast("long").alias("weight"),
-                              F.crc32(text.cast("binary")).alias("crc"), tie.alias("tie"),
+                              F.crc32(text.cast("binary")).alias("crc"), tie.alias("tie"), F.lit(0).alias("at"),
                               *[x.alias(name) for name, x in codes.items()]), "shard-places")
     # A node is known by its first shard; the driver holds one row for each node, at most ``shards``.
-    node, nodes = F.lit(0), {0: shards}
+    node, nodes = F.col("at"), {0: shards}
     while any(count > 1 for count in nodes.values()):
         now = rows.withColumn("node", node)
         widths = [(F.max(name) - F.min(name)).alias(name) for name in codes]
@@ -62,7 +62,6 @@ def kd_shards(docs: DataFrame, shards: int = 16, slack: float = 0.005, id_column
                             n + nodes[n] // 2).otherwise(n)) for n, name, _ in split]
         rows = stored(now.select("id", "weight", "crc", "tie", *codes, F.coalesce(_choose("node", moved), "node").alias("at")),
                       "shard-nodes")
-        node = F.col("at")
         nodes = {k: v for n, count in nodes.items()
                  for k, v in (((n, count // 2), (n + count // 2, count - count // 2)) if count > 1 else ((n, 1),))}
     placed = rows.withColumn("shard", node.cast("int")).withColumn("bin", F.pmod(F.xxhash64("id", "crc"), F.lit(SLOT_BINS)))
