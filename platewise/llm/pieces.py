@@ -26,8 +26,9 @@ from platewise.llm.text import LOW_BYTES, chunks
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-KNOWN_PAIRS = 1 << 22
-KEPT_WORDS = 400_000
+KNOWN_PAIRS = 1 << 21
+KEPT_WORDS = 200_000
+WORDS_AT_ONCE = 16_000
 
 
 class Vocabulary(NamedTuple):
@@ -220,13 +221,14 @@ def _encoder(model_file: str) -> Encoder:
 def encode_texts(column: pa.Array, model_file: str) -> pa.Array:
     """Ids of every text; null stays null, and an empty text has none."""
     encoder, out = _encoder(model_file), []
-    for part in chunks(pa.RecordBatch.from_arrays([column], ["text"])):
+    for part in chunks(pa.RecordBatch.from_arrays([column], ["text"]), max_bytes=1 << 20):
         split = [_WORD.findall(b" " + text) if text else [] for text in part["text"].cast(pa.large_binary()).to_pylist()]
         if len(encoder.words) > KEPT_WORDS:
             encoder.forget()
         flat = list(chain.from_iterable(split))
         if fresh := list(set(flat) - encoder.words.keys()):
-            encoder.learn(fresh)
+            for start in range(0, len(fresh), WORDS_AT_ONCE):  # edges take much more room than words
+                encoder.learn(fresh[start:start + WORDS_AT_ONCE])
         at = np.fromiter(map(encoder.words.__getitem__, flat), np.int64, len(flat))
         sizes = encoder.word_sizes[at]
         ends = np.cumsum(sizes)
