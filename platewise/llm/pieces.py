@@ -259,7 +259,8 @@ def encoded(text: Column, model_file: str) -> Column:
     The ids are those of the SentencePiece library, except that the word mark itself, where
     a text holds it, is written as bytes, so that decoding gives back every text exactly.
     """
-    return F.arrow_udf(lambda texts: encode_texts(texts, model_file), "array<int>")(text)
+    # marked so that Spark does not encode a text again for each column that is made from the ids
+    return F.arrow_udf(lambda texts: encode_texts(texts, model_file), "array<int>").asNondeterministic()(text)
 
 
 def decoded(ids: Column, model_file: str) -> Column:
