@@ -8,12 +8,12 @@ time once it has measured the smaller side).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALT = "_salt"
-DEFAULT_SALTS = 32
+SALT, SALTS = "_salt", "_salts"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -61,58 +61,50 @@ def contains_all(df: DataFrame, group_col: str, item_col: str, items: Sequence)
             .select(group_col))
 
 
-def salted(df: DataFrame, salts: int) -> DataFrame:
-    """Add a deterministic salt in ``[0, salts)`` derived from the whole row.
-
-    Deterministic so that a re-run task after a lost executor routes every row as before.
-    """
-    return df.withColumn(SALT, F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int"))
-
-
-def replicated(df: DataFrame, salts: int) -> DataFrame:
-    """Every row once per salt value, for the small side of a salted join."""
-    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-
-
 def hot_keys(df: DataFrame, on: Sequence[str], max_keys: int = 1000) -> DataFrame:
-    """Key values that hold at least ``1 / max_keys`` of the rows of ``df``.
+    """Key values that hold at least ``1 / max_keys`` of the rows of ``df``, with their ``_salts``.
 
     By counting, at most ``max_keys`` values can pass, so the result has a proven size bound
     and may be broadcast. Counting per key uses partial aggregation, so a hot key costs one
-    row per task before the shuffle.
+    row per task before the shuffle. ``_salts`` is the number of shuffle partitions that the
+    key's share of the rows would fill.
     """
     total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") * F.lit(max_keys) >= total).select(*on)
+    share = F.ceil(F.col("_n") * F.lit(_shuffle_partitions(df)) / total).cast("int")
+    return counts.where(F.col("_n") * F.lit(max_keys) >= total).select(*on, share.alias(SALTS))
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_on_hot_key(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                    salts: int = DEFAULT_SALTS, max_hot_keys: int = 1000,
-                    hot: DataFrame | None = None) -> DataFrame:
+                    max_hot_keys: int = 1000, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join where a single key of ``big`` may hold a large share of its rows.
 
     Hot keys (see :func:`hot_keys`) are found first. Rows of ``big`` with a hot key are
-    spread over ``salts`` sub-keys by a deterministic hash of the row, and only the ``small``
-    rows of hot keys are replicated once per sub-key; every other row joins as usual. A key
-    holding a tenth of all selections is then processed by ``salts`` tasks instead of one,
-    while the small side grows by at most ``max_hot_keys * salts`` rows. Each ``big`` row
-    meets exactly one replica, so inner, left outer, semi and anti joins keep their meaning.
-
-    When ``big`` is derived from a base table through shuffles, pass ``hot`` (the key
-    columns, at most ``max_hot_keys`` rows) computed from that base table, so finding hot
-    keys costs one scan of the key column instead of re-running ``big``'s plan.
+    spread over as many sub-keys as the key's share of the rows would fill partitions, by a
+    deterministic hash of the row, and only the ``small`` rows of hot keys are replicated once
+    per sub-key; every other row joins as usual. All hot keys together have at most
+    ``max_hot_keys`` sub-keys more than there are shuffle partitions. Rows whose key holds a
+    NULL match nothing and are spread over all partitions. Each ``big`` row meets exactly one
+    replica, so inner, left outer, semi and anti joins keep their meaning.
+
+    When ``big`` is derived from a base table through shuffles, pass ``hot`` (the result of
+    :func:`hot_keys` for that base table), so finding hot keys costs one scan of the key column
+    instead of re-running ``big``'s plan.
     """
     if how not in {"inner", "left", "left_outer", "left_semi", "left_anti"}:
         raise ValueError(f"salted join does not support how={how!r}")
     keys = list(on)
-    found = hot if hot is not None else hot_keys(big, keys, max_hot_keys)
-    hot = F.broadcast(found.select(*keys).distinct().withColumn("_hot", F.lit(True)))
-    spread = F.pmod(F.xxhash64(*big.columns), F.lit(salts)).cast("int")
-    big_salted = (big.join(hot, keys, "left")
-                  .withColumn(SALT, F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
-                  .drop("_hot"))
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    small_salted = small.join(hot, keys, "left").withColumn(SALT, F.explode(copies)).drop("_hot")
+    hot = F.broadcast(hot if hot is not None else hot_keys(big, keys, max_hot_keys))
+    row, unknown = F.xxhash64(*big.columns), reduce(Column.__or__, [F.col(key).isNull() for key in keys])
+    sub_key = (F.when(unknown, F.pmod(row, F.lit(_shuffle_partitions(big))))
+               .when(F.col(SALTS).isNotNull(), F.pmod(row, F.col(SALTS))).otherwise(0).cast("int"))
+    big_salted = big.join(hot, keys, "left").withColumn(SALT, sub_key).drop(SALTS)
+    copies = F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)
+    small_salted = small.join(hot, keys, "left").withColumn(SALT, F.explode(copies)).drop(SALTS)
     return big_salted.join(small_salted, keys + [SALT], how).drop(SALT)
 
 

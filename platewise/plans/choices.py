@@ -121,14 +121,14 @@ def team_calorie_report(current: DataFrame, deliveries: DataFrame, teams: DataFr
 
 
 def athlete_calorie_history(current: DataFrame, deliveries: DataFrame, nutrition: DataFrame,
-                            salts: int = 32, hot: DataFrame | None = None) -> DataFrame:
+                            hot: DataFrame | None = None) -> DataFrame:
     """Monthly meal count and exact calorie total per athlete from the current choices.
 
     ``hot`` lists the meals to salt (see :func:`hot_meals`); by default they are found
     from ``current`` itself.
     """
     choices = _choices_with_delivery(current, deliveries, "event_time")
-    with_calories = join_on_hot_key(choices, _meal_calories(nutrition), ["mid"], "inner", salts, hot=hot)
+    with_calories = join_on_hot_key(choices, _meal_calories(nutrition), ["mid"], "inner", hot=hot)
     return (with_calories.groupBy("athlete_pid", month_start("event_time").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_meals"),
                  F.sum("total_calories").cast(EXACT).alias("total_calories"))
@@ -222,7 +222,7 @@ def approx_distinct_athletes_per_meal(selections: DataFrame, rsd: float = 0.015)
 
 def approx_calorie_quantiles(current: DataFrame, nutrition: DataFrame,
                              quantiles: Sequence[float] = (0.5, 0.9, 0.99),
-                             accuracy: int = 10_000, salts: int = 32,
+                             accuracy: int = 10_000,
                              hot: DataFrame | None = None) -> DataFrame:
     """Approximate quantiles of meal calories over all current choices (one row).
 
@@ -230,7 +230,7 @@ def approx_calorie_quantiles(current: DataFrame, nutrition: DataFrame,
     global group never gathers its rows; rank error is about 1/accuracy of the population.
     """
     values = join_on_hot_key(current.select("athlete_pid", "did", "mid"),
-                             _meal_calories(nutrition), ["mid"], "inner", salts, hot=hot)
+                             _meal_calories(nutrition), ["mid"], "inner", hot=hot)
     summary = values.agg(F.percentile_approx(F.col("total_calories").cast("double"),
                                              list(quantiles), accuracy).alias("_q"))
     names = [f"p{round(q * 100):d}" for q in quantiles]
@@ -239,7 +239,7 @@ def approx_calorie_quantiles(current: DataFrame, nutrition: DataFrame,
 
 def undelivered_selections(selections: DataFrame, deliveries: DataFrame, people: DataFrame,
                            roster: DataFrame, addresses: DataFrame, meals: DataFrame,
-                           as_of: str | dt.datetime, salts: int = 32) -> DataFrame:
+                           as_of: str | dt.datetime) -> DataFrame:
     """Pending-delivery report: every chosen meal of a delivery after ``as_of``.
 
     Delivery-side dimensions (address, contact) are joined to the filtered deliveries first,
@@ -265,7 +265,7 @@ def undelivered_selections(selections: DataFrame, deliveries: DataFrame, people:
     joined = (chosen.join(delivery_info, "did")
               .join(athletes, "athlete_pid")
               .join(members, "athlete_pid"))
-    named = join_on_hot_key(joined, meals.select("mid", "name"), ["mid"], "inner", salts,
+    named = join_on_hot_key(joined, meals.select("mid", "name"), ["mid"], "inner",
                             hot=hot_meals(selections))
     return named.select(
         "athlete_name", "position", "name", "hours_before_game", "contact_name", "address",

@@ -79,7 +79,7 @@ def recipe_lines_with_defaults(batch: DataFrame) -> DataFrame:
 # Selections: quarantine bad references, keep the current choice per key.
 
 def selection_reference_flags(selections: DataFrame, athletes: DataFrame, deliveries: DataFrame,
-                              meals_table: DataFrame, salts: int = 32) -> DataFrame:
+                              meals_table: DataFrame) -> DataFrame:
     """The feed with a ``reason`` column: NULL for good rows, else the broken references.
 
     Bad values are found per referencing column first (counted per value, so the hot meal
@@ -92,7 +92,7 @@ def selection_reference_flags(selections: DataFrame, athletes: DataFrame, delive
     flagged = (selections
                .join(bad_values("athlete_pid", athletes, "pid", "_bad_athlete"), "athlete_pid", "left")
                .join(bad_values("did", deliveries, "did", "_bad_delivery"), "did", "left"))
-    flagged = join_on_hot_key(flagged, bad_values("mid", meals_table, "mid", "_bad_meal"), ["mid"], "left", salts,
+    flagged = join_on_hot_key(flagged, bad_values("mid", meals_table, "mid", "_bad_meal"), ["mid"], "left",
                               hot=choices.hot_meals(selections))
     reasons = F.array_compact(F.array(
         F.when(F.col("_bad_athlete"), F.lit("unknown athlete")),
@@ -160,11 +160,11 @@ def _domain_rules() -> dict:
     }
 
 
-def check_table(name: str, table: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
+def check_table(name: str, table: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """The table's distinct rows with a ``reason`` column naming every rule they break.
 
     Rules: key and required columns present, key not repeated with different values,
-    references found in the parent table, values inside their domain. NULL references and
+    references found in the table of ``parents`` they point to, values inside their domain. NULL references and
     unknown domain results pass, as they would in SQL.
     """
     key = schemas.PRIMARY_KEYS[name]
@@ -181,7 +181,7 @@ def check_table(name: str, table: DataFrame, raw: dict[str, DataFrame]) -> DataF
         if child != name:
             continue
         flag = f"_orphan_{column}"
-        bad = quality.orphans(table, column, raw[parent], parent_col).select(
+        bad = quality.orphans(table, column, parents[parent], parent_col).select(
             F.col("value").alias(column), F.lit(True).alias(flag))
         hot = hot_keys(table.select(column).where(F.col(column).isNotNull()), [column])
         rows = join_on_hot_key(rows, bad, [column], "left", hot=hot)
@@ -200,13 +200,16 @@ def load_raw_tables(spark: SparkSession, source_dir: str, out_dir: str, parallel
     For each table the checked rows are checkpointed, bad rows go to
     ``<out_dir>/quarantine/table_name=<t>`` with their reasons (as JSON text, so all tables
     share one quarantine schema), and good rows to ``<out_dir>/<t>``; selections keep one
-    current choice per (athlete, delivery). Returns row counts per table and outcome, read
+    current choice per (athlete, delivery). Parents are loaded first and references are checked
+    against their clean rows, so no clean row points to a quarantined one. Returns row counts per table and outcome, read
     back from what was written.
     """
     raw = read_tables(spark, source_dir, list(schemas.MEAL_TABLES))
 
-    def load_one(name: str) -> None:
-        checked = check_table(name, raw[name], raw).checkpoint(eager=True)
+    clean: dict[str, DataFrame] = {}
+
+    def load_one(name: str) -> DataFrame:
+        checked = check_table(name, raw[name], clean).checkpoint(eager=True)
         bad = checked.where(F.col("reason").isNotNull())
         (bad.select(F.to_json(F.struct(*raw[name].columns)).alias("row"), "reason")
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/table_name={name}"))
@@ -214,14 +217,17 @@ def load_raw_tables(spark: SparkSession, source_dir: str, out_dir: str, parallel
         if name == "selections":
             good = choices.current_selections(good)
         good.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.schema(schemas.MEAL_TABLES[name]).parquet(f"{out_dir}/{name}")
 
-    # The tables are independent: submitting their jobs concurrently lets small tables
-    # share the cluster instead of each leaving most cores idle.
+    # Tables whose parents are loaded do not depend on each other: submitting their jobs
+    # concurrently lets small tables share the cluster instead of each leaving most cores idle.
     with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
-        list(pool.map(load_one, schemas.MEAL_TABLES))
-    counts = [spark.read.schema(schemas.MEAL_TABLES[n]).parquet(f"{out_dir}/{n}")
-              .select(F.lit(n).alias("table_name"), F.lit("clean").alias("outcome"))
-              for n in schemas.MEAL_TABLES]
+        while waiting := [name for name in raw if name not in clean]:
+            blocked = {child for child, _, parent, _ in schemas.REFERENCES if parent not in clean}
+            ready = [name for name in waiting if name not in blocked]
+            clean.update(zip(ready, list(pool.map(load_one, ready))))
+    counts = [table.select(F.lit(name).alias("table_name"), F.lit("clean").alias("outcome"))
+              for name, table in clean.items()]
     quarantined = spark.read.parquet(f"{out_dir}/quarantine").select(
         "table_name", F.lit("quarantined").alias("outcome"))
     return (reduce(DataFrame.unionByName, counts).unionByName(quarantined)

@@ -211,8 +211,7 @@ def named_meals(meal_ids: DataFrame, meals: DataFrame) -> DataFrame:
     return meal_ids.join(meals.select("mid", "name"), "mid")
 
 
-def average_calories(athletes: DataFrame, selections: DataFrame, nutrition: DataFrame,
-                     salts: int = 32) -> DataFrame:
+def average_calories(athletes: DataFrame, selections: DataFrame, nutrition: DataFrame) -> DataFrame:
     """Mean calories of the meals in each athlete's selection rows, rounded half away from zero.
 
     Every raw selection row counts (repeats and changed choices too). Rows are first counted
@@ -224,7 +223,7 @@ def average_calories(athletes: DataFrame, selections: DataFrame, nutrition: Data
               .groupBy("athlete_pid", "mid").agg(F.count(F.lit(1)).alias("n")))
     calories = nutrition.where(F.col("total_calories").isNotNull()).select("mid", "total_calories")
     hot = hot_keys(selections.select("mid").where(F.col("mid").isNotNull()), ["mid"])
-    weighted = join_on_hot_key(counts, calories, ["mid"], "inner", salts, hot=hot)
+    weighted = join_on_hot_key(counts, calories, ["mid"], "inner", hot=hot)
     contribution = (F.col("total_calories").cast("decimal(28,8)")
                     * F.col("n").cast("decimal(9,0)"))
     per_athlete = (weighted.groupBy("athlete_pid")

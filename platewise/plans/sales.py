@@ -57,20 +57,19 @@ def supplier_nations_for_customer(lineitem: DataFrame, orders: DataFrame, suppli
     return supplier.join(served, "s_suppkey", "left_semi").select("s_nationkey")
 
 
-def colocated_customer_supplier_pairs(customer: DataFrame, supplier: DataFrame,
-                                      salts: int = 32) -> DataFrame:
+def colocated_customer_supplier_pairs(customer: DataFrame, supplier: DataFrame) -> DataFrame:
     """Every (customer, supplier) pair in the same nation.
 
     The output is the product of per-nation counts and all of it is the answer. With few
     nations one nation can own a third of the rows, so the customer side is salted and the
-    supplier side replicated per salt: the pairs of a nation are produced by ``salts``
-    tasks instead of one.
+    supplier side replicated per salt: the pairs of a nation are produced by as many tasks
+    as its share of the customers would fill.
     """
     customers = customer.select("c_custkey", F.col("c_name").alias("customer_name"),
                                 F.col("c_nationkey").alias("nationkey")).where(F.col("nationkey").isNotNull())
     suppliers = supplier.select("s_suppkey", F.col("s_name").alias("supplier_name"),
                                 F.col("s_nationkey").alias("nationkey"))
-    pairs = join_on_hot_key(customers, suppliers, ["nationkey"], "inner", salts)
+    pairs = join_on_hot_key(customers, suppliers, ["nationkey"], "inner")
     return pairs.select("c_custkey", "customer_name", "s_suppkey", "supplier_name", "nationkey")
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise import schemas
-from platewise.operators import load
+from platewise.operators import load, quality
 from platewise.plans import choices, loading
 from platewise.sources.tables import read_table
 from tests.compare import assert_same
@@ -134,3 +134,6 @@ def test_raw_load_accounts_for_every_row(spark, odd_dir):
     people = read_table(spark, odd_dir, "people")
     assert summary[("people", "clean")] + summary.get(("people", "quarantined"), 0) == people.distinct().count()
     assert summary.get(("selections", "quarantined"), 0) > 0
+    clean = {name: spark.read.parquet(f"{out}/{name}") for name in schemas.MEAL_TABLES}
+    for child, column, parent, parent_column in schemas.REFERENCES:
+        assert quality.orphans(clean[child], column, clean[parent], parent_column).isEmpty(), (child, column)
