@@ -24,7 +24,7 @@ from platewise.llm.tables import read_corpus, stored
 from platewise.llm.text import chunks, mix, shingle_sets, words
 
 BLOCK_SETS = 4096
-FLUSH = 1 << 20
+FLUSH = 1 << 18
 
 
 def _prints(size: int):
@@ -189,8 +189,11 @@ def linked_sets(tokens: np.ndarray, bounds: np.ndarray, percent: int, weights: n
 
 def _join_family(size: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc").combine_chunks()
-        tokens, bounds = shingle_sets(words(table["text"].chunk(0)), size)
+        table = table.sort_by("doc")
+        # words take many times the room of their text, so a large family is cut up piece by piece
+        parts = [shingle_sets(words(part["text"]), size) for batch in table.to_batches() for part in chunks(batch)]
+        tokens = np.concatenate([found for found, _ in parts])
+        bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(cuts) for _, cuts in parts]))])
         side = None if table["first"][0].as_py() == table["second"][0].as_py() else table["block"].to_numpy()
         nearest, weight = linked_sets(tokens, bounds, percent, table["copies"].to_numpy(), side)
         doc = table["doc"].to_numpy()

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _NOT_SPACE = np.ones(256, bool)
 _NOT_SPACE[list(WHITE_SPACE)] = False
