@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -259,8 +260,15 @@ def encoded(text: Column, model_file: str) -> Column:
     The ids are those of the SentencePiece library, except that the word mark itself, where
     a text holds it, is written as bytes, so that decoding gives back every text exactly.
     """
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            for batch in batches:
+                yield encode_texts(batch, model_file)
+        finally:  # the worker process outlives the task and must not hold its words
+            _encoder(model_file).forget()
+
     # marked so that Spark does not encode a text again for each column that is made from the ids
-    return F.arrow_udf(lambda texts: encode_texts(texts, model_file), "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decoded(ids: Column, model_file: str) -> Column:
