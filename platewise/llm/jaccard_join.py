@@ -142,9 +142,10 @@ def _family_edges(table: pa.Table) -> pa.Table:
 
 def linked_sets(tokens: np.ndarray, bounds: np.ndarray, percent: int, weights: np.ndarray,
                 side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """A linked set of smallest index for every set (itself, if none), and the weight of all linked sets.
+    """The smallest set that links lead to from every set (itself, if none), and the weight of all linked sets.
 
-    Sets of one ``side`` are not compared with each other if ``side`` is given.
+    Links count in chains too: two sets that are linked with a third lead to the same smallest
+    set, wherever the third stands. Sets of one ``side`` are not compared with each other if ``side`` is given.
     """
     count, sizes = len(bounds) - 1, np.diff(bounds)
     by_size = np.argsort(sizes, kind="stable")
@@ -159,7 +160,7 @@ def linked_sets(tokens: np.ndarray, bounds: np.ndarray, percent: int, weights: n
     sets = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     low = np.searchsorted(ordered, np.ceil(ordered * percent / 100 - 1e-9), "left")
     high = np.searchsorted(ordered, np.floor(ordered * 100 / percent + 1e-9), "right")
-    nearest, weight = np.arange(count), np.zeros(count, np.int64)
+    root, weight = np.arange(count), np.zeros(count, np.int64)
     overlap, last = np.zeros(count, np.int64), np.empty(0, np.int64)
 
     def add(which: np.ndarray, sign: int) -> None:
@@ -182,9 +183,13 @@ def linked_sets(tokens: np.ndarray, bounds: np.ndarray, percent: int, weights: n
         near = by_size[a:b][100 * shared >= percent * (ordered[a:b] + len(now) - shared)]
         near = near[near != i] if side is None else near[side[near] != side[i]]
         if len(near):
-            nearest[i] = min(i, near.min())
             weight[i] = weights[near].sum()
-    return nearest, weight
+            met = root[near]
+            if (met != root[i]).any():
+                joined = np.zeros(count, bool)
+                joined[met] = joined[root[i]] = True
+                root[joined[root]] = min(root[i], met.min())
+    return root, weight
 
 
 def _join_family(size: int, percent: int):
@@ -195,9 +200,9 @@ def _join_family(size: int, percent: int):
         tokens = np.concatenate([found for found, _ in parts])
         bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(cuts) for _, cuts in parts]))])
         side = None if table["first"][0].as_py() == table["second"][0].as_py() else table["block"].to_numpy()
-        nearest, weight = linked_sets(tokens, bounds, percent, table["copies"].to_numpy(), side)
+        root, weight = linked_sets(tokens, bounds, percent, table["copies"].to_numpy(), side)
         doc = table["doc"].to_numpy()
-        return pa.table({"doc": doc, "to": doc[nearest], "n_links": weight})
+        return pa.table({"doc": doc, "to": doc[root], "n_links": weight})
     return run
 
 

@@ -89,6 +89,18 @@ def test_blocks_of_a_large_family_find_the_same_links(docs, monkeypatch):
     assert {tuple(r) for r in jaccard_join.jaccard_join(docs, 3, 80).collect()} == whole
 
 
+def test_join_follows_links_through_larger_ids(spark):
+    """Made-up texts: two edits of an original with the largest id, and a chain 11-15, 15-16, 16-12."""
+    words = [f"w{k}" for k in range(60)]
+    edit = lambda *places: " ".join("other" + w if k in places else w for k, w in enumerate(words))
+    chain = [f"v{k}" for k in range(60)]
+    slide = lambda k: " ".join(chain[k:k + 40])
+    rows = [(1, edit(10, 20)), (2, edit(40, 50)), (3, edit()), (11, slide(0)), (15, slide(4)), (16, slide(8)), (12, slide(12))]
+    got = jaccard_join.jaccard_join(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()
+    assert {r.doc_id: (r.component_id, r.n_links) for r in got} == {
+        1: (1, 1), 2: (1, 1), 3: (1, 2), 11: (11, 1), 15: (11, 2), 16: (11, 2), 12: (11, 1)}
+
+
 def test_lines_stay_in_the_first_document(docs):
     key = lambda line: line.strip(" \t\n\v\f\r").lower()
     rows = sorted((r.doc_id, r.text) for r in docs.collect())
