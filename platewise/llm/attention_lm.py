@@ -1,6 +1,7 @@
 """Log-probabilities of texts under a small causal self-attention model over subwords.
 
-The model is trained in numpy on a sample of documents. Words are cut into the subwords of a
+The model learns from every training document. In each round, all tasks train it in numpy on
+their own share of the subwords, from the same weights, and the results are averaged. Words are cut into the subwords of a
 small byte-pair vocabulary, the last one of a word in a form of its own, so that subwords
 spell exactly one sequence of words. For scoring, the subwords of many texts are laid out in
 blocks; each block attends to itself and to the block before it, so windows overlap, every
@@ -14,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +32,10 @@ SIDE = 46  # classes, and subwords of a class; SIDE ** 2 covers both forms of al
 BLOCK = 16
 WIDTH, HIDDEN = 16, 32
 PIECE = 1024  # blocks scored at a time
-SAMPLE = 3000
+ROUNDS = 8
+STEP_BLOCKS = 256
+ENOUGH_TOKENS, MOST_PASSES = 6_000_000, 24  # a small corpus is passed several times
+SLICES = 64  # parts of the weights that are averaged apart from each other
 COMMON_WORDS = 1 << 20
 END = 2 * SUBWORDS
 
@@ -171,21 +176,38 @@ class AttentionModel:
         np.add.at(slope["embed"], before, down)
         return out, {name: value / n for name, value in slope.items()}
 
-    def train(self, tokens: np.ndarray, owners: np.ndarray, steps: int = 1500, blocks: int = 256, rate: float = 0.01) -> None:
-        """Adam over random runs of blocks, with a falling rate."""
-        random = np.random.default_rng(11)
-        usable = len(tokens) // BLOCK
-        tokens, owners = (y[:usable * BLOCK].reshape(-1, BLOCK) for y in (tokens, owners))
-        mean, square = ({name: np.zeros_like(value) for name, value in self.p.items()} for _ in range(2))
-        for step in range(1, steps + 1 if usable else 1):
-            start = random.integers(0, max(1, usable - blocks))
-            _, slope = self.run(tokens[start:start + blocks], owners[start:start + blocks], learn=True)
-            pace = rate * (1 - step / (steps + 1))
-            for name, grad in slope.items():
-                mean[name] += 0.1 * (grad - mean[name])
-                square[name] += 0.01 * (grad * grad - square[name])
-                self.p[name] -= (pace * (mean[name] / (1 - 0.9 ** step))
-                                 / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+    def state(self, moments: list[dict]) -> np.ndarray:
+        """Weights and the moments of their gradients in one row."""
+        return np.concatenate([value.ravel() for part in (self.p, *moments) for value in part.values()]).astype(np.float32)
+
+    def restore(self, state: np.ndarray) -> list[dict]:
+        """Take over the weights of a state; returns its moments."""
+        parts, at = [], 0
+        for _ in range(3):
+            part = {}
+            for name, value in self.p.items():
+                part[name] = state[at:at + value.size].reshape(value.shape).copy()
+                at += value.size
+            parts.append(part)
+        self.p = parts[0]
+        return parts[1:]
+
+    def train(self, tokens: np.ndarray, moments: list[dict], passes: int, rate: float, settled: bool) -> None:
+        """Adam over all subwords, ``passes`` times; ``settled`` moments come from earlier rounds."""
+        mean, square = moments
+        step = 1000 * settled
+        tokens = np.resize(tokens, len(tokens) + -len(tokens) % BLOCK).astype(np.int64)  # filled up with its own start
+        owners = np.cumsum(np.concatenate([[0], tokens[:-1] == END])).reshape(-1, BLOCK)
+        tokens = tokens.reshape(-1, BLOCK)
+        for _ in range(passes):
+            for start in range(0, len(tokens), STEP_BLOCKS):
+                part, step = slice(start, start + STEP_BLOCKS), step + 1
+                _, slope = self.run(tokens[part], owners[part], learn=True)
+                for name, grad in slope.items():
+                    mean[name] += 0.1 * (grad - mean[name])
+                    square[name] += 0.01 * (grad * grad - square[name])
+                    self.p[name] -= (rate * (mean[name] / (1 - 0.9 ** step))
+                                     / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
     def score(self, tokens: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
         """Log10 probability of each text."""
@@ -227,9 +249,7 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_file: str, id_column: s
                 text_column: str = "text") -> DataFrame:
     """Log10 probability of every text, under the attention model and under smoothed word counts.
 
-    Both learn only from rows where ``held_out`` is false: the counts from all of them, the
-    attention model from SAMPLE of them at most, in the order of a hash of the id. Words have
-    A-Z lower-cased; a text is its words and one end. Returns the id, ``held_out``,
+    Both learn from all rows where ``held_out`` is false, and from no others. Words have A-Z lower-cased; a text is its words and one end. Returns the id, ``held_out``,
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` and
     ``score``. Null texts count as empty; rows that repeat an id are scored one by one.
     """
@@ -253,13 +273,7 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_file: str, id_column: s
     table = counts.where(F.col("n") >= least).toArrow()
     known, often = table["word"].to_numpy(), table["n"].to_numpy()
     order = np.argsort(known)
-    sample = training.orderBy(F.xxhash64("id"), "id").select("id").limit(SAMPLE)
-    texts = training.join(F.broadcast(sample.distinct()), "id", "left_semi").select("text")
-    encoded = texts.mapInArrow(lambda batches: _encoded(batches, ranks_file), "tokens binary").toArrow()
-    parts = [np.frombuffer(x.as_py(), np.int16).astype(np.int64) for x in encoded["tokens"]] or [np.array([END])]
-    tokens = np.concatenate(parts)
-    model = AttentionModel(np.bincount(tokens, minlength=END + 1))
-    model.train(tokens, np.cumsum(np.concatenate([[0], tokens[:-1] == END])))
+    model = trained_model(training.select("text"), ranks_file)
     shared = spark.sparkContext.broadcast((known[order], np.log10(often[order] + 1.0), model))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,11 +310,68 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_file: str, id_column: s
                     "score"))
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+def _encoded(ranks_file: str):
+    """Subwords of texts, which are dealt to the rounds in turn."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                tokens, owners = subwords(words(part["text"]), ranks_file)
+                rows = [tokens[owners % ROUNDS == turn].astype(np.int16).tobytes() for turn in range(ROUNDS)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(ROUNDS, dtype=np.int32)), pa.array(rows)], ["turn", "tokens"])
+    return run
+
+
+def _subword_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(END + 1, np.int64)
     for batch in batches:
-        for part in chunks(batch):
-            tokens, _ = subwords(words(part["text"]), ranks_file)
-            yield pa.RecordBatch.from_arrays([pa.array([tokens.astype(np.int16).tobytes()])], ["tokens"])
+        for row in batch["tokens"]:
+            counts += np.bincount(np.frombuffer(row.as_py(), np.int16), minlength=END + 1)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(END + 1)), pa.array(counts)], ["subword", "n"])
+
+
+def _averaged(table: pa.Table) -> pa.Table:
+    """One slice of the weights, averaged over tasks by the subwords that each has seen."""
+    rows = np.stack([np.frombuffer(x.as_py(), np.float32) for x in table["weights"]])
+    mean = np.average(rows, axis=0, weights=table["n"].to_numpy()).astype(np.float32)
+    return pa.table({"slice": table["slice"][:1], "weights": pa.array([mean.tobytes()])})
+
+
+def trained_model(texts: DataFrame, ranks_file: str) -> AttentionModel:
+    """The attention model after ROUNDS rounds, which together cover every row of ``texts``."""
+    context = texts.sparkSession.sparkContext
+    # neighbours are often of one source, so rows are dealt anew: tasks that see like texts can be averaged
+    encoded = stored(texts.mapInArrow(_encoded(ranks_file), "turn int, tokens binary").where(F.length("tokens") > 0)
+                     .repartition(F.xxhash64("tokens")), "subwords")
+    counts = np.zeros(END + 1, np.int64)
+    for row in encoded.mapInArrow(_subword_counts, "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).collect():
+        counts[row.subword] = row.n
+    model = AttentionModel(counts)
+    passes = int(np.clip(ENOUGH_TOKENS // max(1, counts.sum()), 1, MOST_PASSES))
+    state = model.state([{name: np.zeros_like(value) for name, value in model.p.items()}] * 2)
+    settled = False
+    for turn in range(ROUNDS):
+        shared = context.broadcast((model, state))
+        rate = 0.01 * (1 - turn / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate, settled=settled) -> Iterator[pa.RecordBatch]:
+            rows = [np.frombuffer(row.as_py(), np.int16) for batch in batches for row in batch["tokens"]]
+            if rows:
+                own, start = copy(shared.value[0]), shared.value[1]
+                moments = own.restore(start)
+                own.train(np.concatenate(rows), moments, passes, rate, settled)
+                parts = np.array_split(own.state(moments), SLICES)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(SLICES, dtype=np.int32)), pa.array([x.tobytes() for x in parts]),
+                     pa.array(np.full(SLICES, sum(map(len, rows))))], ["slice", "weights", "n"])
+
+        found = (encoded.where(F.col("turn") == turn).select("tokens").mapInArrow(learn, "slice int, weights binary, n long")
+                 .groupBy("slice").applyInArrow(_averaged, "slice int, weights binary").collect())
+        if found:
+            state = np.concatenate([np.frombuffer(row.weights, np.float32) for row in sorted(found, key=lambda row: row.slice)])
+            settled = True
+        shared.unpersist()
+    model.restore(state)
+    return model
 
 
 def run_attention_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -173,3 +173,12 @@ def test_toxic_words_are_found_in_other_forms(spark):
     labels = spark.createDataFrame([(k, k % 2) for k in range(100)], "doc_id long, toxic int")
     got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
     assert [got[k] for k in (900, 901, 902)] == [1, 1, 0]
+
+
+def test_attention_model_learns_from_every_document(spark, tokenizers):
+    """Made-up texts; those of the rarer kind come last in the order of a hash of their id."""
+    ids = [r.id for r in spark.range(3600).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = [(k, "the cat sat on the mat" if place < 3200 else "zebra quartz quartz zebra") for place, k in enumerate(ids)]
+    docs = spark.createDataFrame([*rows, (9000, "zebra quartz quartz zebra")], "doc_id long, text string")
+    out = attention_lm.score_texts(docs, F.col("doc_id") == 9000, f"{tokenizers}/{attention_lm.VOCABULARY}")
+    assert out.where("doc_id = 9000").first().score > -4
