@@ -25,6 +25,8 @@ _NOT_COUNTED = WHITE_SPACE + bytes(range(0x80, 0xC0))
 #: Ratio, whether low values are odd too, and the least spread that a group is taken to have.
 RATIOS = {"symbols_per_word": (False, 0.05), "chars_per_word": (True, 1.0),
           "repeated_lines": (False, 0.15), "repeated_words": (False, 0.15)}
+#: Values above these are never usual, so a source that is mostly junk does not make junk usual.
+HIGHEST = {"symbols_per_word": 1.0, "repeated_lines": 0.75}
 BIN = math.log(1.02)
 LEAST = 1e-3
 MIN_GROUP = 200
@@ -102,9 +104,8 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated_percent: in
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated_percent``
     percent of them in repeated three-word windows. The others feed the sketches and are
     kept if every ratio lies in the usual range of their language and source. A group of
-    fewer than MIN_GROUP documents takes the range of its language, and no group's range
-    reaches further than its language's widened by the least spread, so a source that is
-    mostly junk does not make junk usual. Null languages and sources are groups too; null
+    fewer than MIN_GROUP documents may also use the range of its language. Ratios above
+    HIGHEST are rejected in every group. Null languages and sources are groups too; null
     texts count as empty.
     """
     failed = ((F.col("_q.counts.n_words") < min_words)
@@ -115,12 +116,12 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated_percent: in
     ratios = _ratios("_q.counts")
     sketches = quantile_sketches(rows.where(~failed).select("_q.lang", "_q.source", "_q"), ["lang", "source"], ratios)
     own, whole = fences(sketches, ["lang", "source"]), fences(sketches, ["lang"])
-    least = F.create_map(*[F.lit(x) for name, (_, spread) in RATIOS.items() for x in (name, spread)])[F.col("w.ratio")]
+    highest = F.create_map(*[F.lit(x) for pair in HIGHEST.items() for x in pair])[F.col("o.ratio")]
     small = F.col("o.n") < MIN_GROUP
     limits = (own.alias("o").join(whole.alias("w"), F.expr("o.lang <=> w.lang AND o.ratio = w.ratio"))
               .select("o.lang", "o.source", "o.ratio",
-                      F.when(small, F.col("w.low")).otherwise(F.greatest("o.low", F.col("w.low") - least)).alias("low"),
-                      F.when(small, F.col("w.high")).otherwise(F.least("o.high", F.col("w.high") + least)).alias("high"))
+                      F.least("o.low", F.when(small, F.col("w.low"))).alias("low"),
+                      F.least(F.greatest("o.high", F.when(small, F.col("w.high"))), highest).alias("high"))
               .groupBy("lang", "source")
               .agg(F.map_from_entries(F.collect_list(F.struct("ratio", F.struct("low", "high")))).alias("range")))
     usual = F.lit(True)

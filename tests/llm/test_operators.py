@@ -182,3 +182,13 @@ def test_attention_model_learns_from_every_document(spark, tokenizers):
     docs = spark.createDataFrame([*rows, (9000, "zebra quartz quartz zebra")], "doc_id long, text string")
     out = attention_lm.score_texts(docs, F.col("doc_id") == 9000, f"{tokenizers}/{attention_lm.VOCABULARY}")
     assert out.where("doc_id = 9000").first().score > -4
+
+
+def test_sources_with_other_habits_keep_their_clean_documents(spark):
+    """Made-up texts: much prose, and two small sources that use many symbols."""
+    draw = random.Random(5)
+    text = lambda symbols: " ".join(f"w{draw.randrange(10**4)}" + "|" * (draw.random() < symbols) for _ in range(80))
+    rows = [(k, text(share), "en", source) for k, (source, share) in enumerate(
+        [("prose", 0.0)] * 1500 + [("code", 0.3)] * 250 + [("tables", 0.3)] * 60)]
+    kept = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("kept")
+    assert {r.source: r["count"] for r in kept.groupBy("source").count().collect()} == {"prose": 1500, "code": 250, "tables": 60}
