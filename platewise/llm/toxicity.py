@@ -20,7 +20,7 @@ from platewise.llm.tables import read_corpus, stored, with_results
 from platewise.llm.text import chunks, mix, words
 
 LABELLED = 6000
-LANDMARKS = 96
+LANDMARKS = 256
 GAP = 0.6
 TRIPLES = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 
@@ -78,8 +78,11 @@ def _features(texts: list[str]) -> np.ndarray:
     return out
 
 
-def train_kernel_machine(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS, rounds: int = 400) -> tuple[np.ndarray, float]:
-    """Weight of each letter triple, and the offset, of a machine that tells toxic words from clean ones."""
+def train_kernel_machine(toxic: list[str], clean: list[str], times: np.ndarray, landmarks: int = LANDMARKS, rounds: int = 400) -> tuple[np.ndarray, float]:
+    """Weight of each letter triple, and the offset, of a machine that tells toxic words from clean ones.
+
+    ``times`` is how many documents each toxic word stands for; its root weighs the word.
+    """
     half = landmarks // 2
     names = toxic[:half] + clean[:landmarks - min(half, len(toxic))]
     base = _features(names)
@@ -88,7 +91,7 @@ def train_kernel_machine(toxic: list[str], clean: list[str], landmarks: int = LA
     sides = np.array([1.0] * len(toxic) + [-1.0] * len(clean))
     rows = np.concatenate([_features(part) @ base.T for part in np.array_split(toxic + clean, 1 + len(sides) // 1000)]) @ root
     rows = np.hstack([rows, np.ones((len(rows), 1))])
-    share = np.where(sides > 0, 0.5 / max(len(toxic), 1), 0.5 / max(len(clean), 1))
+    share = np.concatenate([0.5 * np.sqrt(times) / np.sqrt(times).sum(), np.full(len(clean), 0.5 / len(clean))])
     weight, average = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
     for step in range(1, rounds + 1):  # subgradient of the hinge loss, averaged over the second half
         wrong = sides * (rows @ weight) < 1
@@ -99,20 +102,24 @@ def train_kernel_machine(toxic: list[str], clean: list[str], landmarks: int = LA
 
 
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each labelled document with its label and a mark that its near copies mostly share."""
+    """Distinct words of each labelled document with its label, a mark of its text, and one that its near copies mostly share."""
     for batch in batches:
         for part in chunks(batch):
             found = words(part["text"])
             raw = found.bytes.tobytes()
-            names, labels, marks = [], [], []
+            names, labels, texts, marks = [], [], [], []
             for row, (a, b) in enumerate(zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist())):
                 own = {raw[s:e].strip(b".,;:!?\"'()").decode("utf-8", "replace")
                        for s, e in zip(found.starts[a:b].tolist(), found.ends[a:b].tolist()) if e - s < 40}
                 names += own
                 labels += [part["toxic"][row].as_py()] * len(own)
-                marks += [int(mix(found.hashes[a:b]).min() >> np.uint64(1)) if b > a else 0] * len(own)
+                hashes = mix(found.hashes[a:b])
+                texts += [int(hashes.sum() >> np.uint64(1))] * len(own)
+                # two smallest hashes: texts that merely share common words seldom agree in both
+                marks += [int((hashes.min() ^ mix(mix(hashes).min(keepdims=True))[0]) >> np.uint64(1)) if b > a else 0] * len(own)
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(labels, pa.int32()),
-                                              pa.array(marks, pa.int64())], ["word", "toxic", "mark"])
+                                              pa.array(texts, pa.int64()), pa.array(marks, pa.int64())],
+                                             ["word", "toxic", "doc", "mark"])
 
 
 def _highest(table: np.ndarray, offset: float):
@@ -132,7 +139,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     ``labels`` has the id and ``toxic`` (0 or 1); rows with nulls are left out. At most
     LABELLED documents of each class, in the order of a hash of their id, train the machine.
-    Words found mainly in toxic documents that are not copies of each other are taken as toxic.
+    Of each toxic document, the word that tells most for toxic documents is taken as toxic, so
+    few labels and rare insults count too. Copies of a document count once.
     Texts without words, and null, get the lowest score. Without labels of both classes the
     score is 0.
     """
@@ -145,17 +153,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     if len(total) < 2:
         return result(F.lit(0.0))
-    support = stored(sample.mapInArrow(_labelled_words, "word string, toxic int, mark long").where(F.length("word") > 2)
-                     .groupBy("word").agg(*[F.count_distinct(F.when(F.col("toxic") == x, F.col("mark"))).alias(name)
-                                            for x, name in ((1, "toxic"), (0, "clean"))]), "toxicity-words")
-    odds = (F.col("toxic") / total[1]) / ((F.col("clean") + 0.5) / total[0])
-    toxic = [r.word for r in support.where((F.col("toxic") >= 5) & (odds > 8)).orderBy(F.desc("toxic"), "word").limit(1000).collect()]
+    found = stored(sample.mapInArrow(_labelled_words, "word string, toxic int, doc long, mark long").where(F.length("word") > 2), "labelled-words")
+    support = stored(found.groupBy("word").agg(*[F.count_distinct(F.when(F.col("toxic") == x, F.col("mark"))).alias(name)
+                                                 for x, name in ((1, "toxic"), (0, "clean"))]), "toxicity-words")
+    # one more document, toxic as often as any, keeps rare words near even odds
+    one = 1 / (total[0] + total[1])
+    odds = (F.col("toxic") / total[1] + one) / (F.col("clean") / total[0] + one)
+    telling = (found.where("toxic = 1").select("word", "doc").distinct().join(support.select("word", odds.alias("odds")), "word")
+               .groupBy("doc").agg(F.max_by("word", F.struct("odds", "word")).alias("word")))
+    chosen = telling.groupBy("word").count().orderBy(F.desc("count"), "word").collect()  # LABELLED at most
+    toxic, times = [r.word for r in chosen], np.array([r["count"] for r in chosen])
+    support = support.join(telling.select("word").distinct(), "word", "left_anti")
     frequent = support.where(odds < 3).orderBy(F.desc("clean"), "word").limit(2000)
     others = support.where(odds < 3).orderBy(F.xxhash64("word"), "word").limit(6000)
     clean = [r.word for r in frequent.union(others).distinct().orderBy(F.desc("clean"), "word").collect()]
     if not toxic or not clean:
         return result(F.lit(0.0))
-    highest = F.arrow_udf(_highest(*train_kernel_machine(toxic, clean)), "double")
+    highest = F.arrow_udf(_highest(*train_kernel_machine(toxic, clean, times)), "double")
     seen = sample.select("toxic", highest("text").alias("x")).toPandas()
     slope, middle = _calibrated(seen["x"].to_numpy(), seen["toxic"].to_numpy())
     return result(1 / (1 + F.exp(-slope * (highest(F.col(text_column)) - middle))))

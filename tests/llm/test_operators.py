@@ -192,3 +192,15 @@ def test_sources_with_other_habits_keep_their_clean_documents(spark):
         [("prose", 0.0)] * 1500 + [("code", 0.3)] * 250 + [("tables", 0.3)] * 60)]
     kept = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("kept")
     assert {r.source: r["count"] for r in kept.groupBy("source").count().collect()} == {"prose": 1500, "code": 250, "tables": 60}
+
+
+def test_few_toxic_labels_are_enough(spark):
+    """Made-up sentences; the insults are invented and stand in two to four toxic documents each."""
+    insults = ["grumbelwort"] * 4 + ["fuzzquick"] * 4 + ["jixhoff"] * 2
+    plain = [r[1] for r in invented(200)[:68]]
+    rows = [(k, text + (f" {insults[k]}" if k < 10 else "")) for k, text in enumerate(plain)]
+    docs = spark.createDataFrame([*rows, (900, "you grumbelwort"), (901, "you fuzzquick"), (902, "you jixhoff"), (903, "you are so")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 10)) for k in range(68)], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert [got[k] for k in (900, 901, 902, 903)] == [1, 1, 1, 0]
