@@ -24,7 +24,11 @@ FAMILY = {"": (["Al", "Bar", "Cor", "Dal", "Ell", "Fen", "Gar", "Hol", "Jan", "K
                ["berg", "dale", "er", "feld", "ing", "lund", "man", "mont", "ner", "ova", "sen", "stein", "ton", "vik", "well", "wood"]),
           " cyrillic": (["Аст", "Бел", "Вол", "Гор", "Дуб", "Ждан", "Зим", "Кал", "Лаз", "Мор", "Нов", "Орл"], ["ов", "ев", "ин", "ков"])}
 
-_NAME = r"\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*"
+_INITIAL = r"\p{Lu}\."
+_PARTICLE = "van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|al|zu|ten|ter"
+_INNER = rf"(?:(?:{_INITIAL}|{_PARTICLE}) )*"
+_COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
 #: What each kind of personal data looks like, the most telling first.
 KINDS = {
@@ -33,12 +37,15 @@ KINDS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "secret": r"\b(?=[0-9a-fA-F]*[0-9])(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{16,128}\b",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "card": r"(?<![\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
-    "phone": r"(?<![\d-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
+    "card": r"(?<![\d-])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3})?|3\d{3}[ -]?\d{6}[ -]?\d{4,5}|4\d{12})(?![\d-])",
+    # with a country code, in groups of 3, 3 and 4 digits, or with a leading zero
+    "phone": (rf"(?<![\d-])(?:(?=\+(?:[ ()./-]{{0,2}}\d){{8}}){_COUNTRY}[ ./-]?(?:\(\d{{1,5}}\)[ ./-]?)?\d{{1,5}}(?:[ ./-]?\d{{2,8}}){{1,4}}"
+              r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .-]\d{2}){4}"
+              r"|(?=\(?(?:[ )/-]{0,2}\d){8})(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])\d{3,8}(?:[ -]\d{2,5}){0,2})(?![\d-])"),
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"\b(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
+    "name": rf"\b(?:{_TITLE})\.? {_INNER}{_NAME}(?: {_INNER}{_NAME}){{0,3}}",
 }
-ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"[ -]?\d{4}[ -]?\d{4}[ -]?")
+ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 _DIGITS = ["card", "phone", "ssn"]
 MOST_TRIES = 12
 
@@ -46,7 +53,7 @@ MOST_TRIES = 12
 def _parts(entity: Column) -> Column:
     """The parts of an entity that are replaced for themselves: kind, and the part as written.
 
-    A name falls into title (kind null), given name and family name; all others are one part.
+    A name falls into title and particles (kind null), given names and family name; all others are one part.
     """
     kind = F.lit("name")
     for name, pattern in reversed([(k, v) for k, v in KINDS.items() if k != "name"]):
@@ -55,7 +62,7 @@ def _parts(entity: Column) -> Column:
     man = F.regexp_replace(words[0], r"\.$", "").isin(TITLES["m"])
     gender = F.when(man, "m").otherwise("f")
     named = F.transform(words, lambda word, k: F.struct(
-        F.when(k > 0, F.concat(F.when(k == F.size(words) - 1, "family ").otherwise("given "), gender,
+        F.when((k > 0) & ~word.rlike(f"^(?:{_PARTICLE})$"), F.concat(F.when(k == F.size(words) - 1, "family ").otherwise("given "), gender,
                                F.when(word.rlike(r"\p{IsCyrillic}"), " cyrillic").otherwise(""))).alias("kind"),
         word.alias("raw")))
     return F.when(kind == "name", named).otherwise(F.array(F.struct(kind.alias("kind"), entity.alias("raw"))))
@@ -64,7 +71,8 @@ def _parts(entity: Column) -> Column:
 def _canonical(kind: Column, raw: Column) -> Column:
     """The form that all ways of writing the same thing share."""
     digits = F.regexp_replace(raw, r"\D", "")
-    return (F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind.isin(_DIGITS), digits)
+    national = F.regexp_replace(F.regexp_replace(raw, f"^{_COUNTRY}", ""), r"\D", "")
+    return (F.when(kind == "phone", F.regexp_replace(national, "^0+", "")).when(kind.isin(_DIGITS), digits)
             .when(kind.isin("email", "secret"), F.lower(raw)).when(kind == "iban", F.replace(raw, F.lit(" "), F.lit("")))
             .otherwise(raw))
 
@@ -82,12 +90,12 @@ def _surrogate(kind: Column, text: Column, key: str, attempt: int) -> Column:
                          .when(c.rlike(r"\p{L}"), letter(k, "a", 26)).otherwise(c))
     plain = F.array_join(mapped, "")
     # the last digit of a card makes the number valid
-    digits = F.transform(F.split(F.left(plain, F.lit(15)), ""), lambda c, k: F.when(k % 2 == 0, F.when(
+    digits = F.transform(F.split(F.left(plain, F.length(text) - 1), ""), lambda c, k: F.when((F.length(text) - k) % 2 == 0, F.when(
         c.cast("int") > 4, 2 * c.cast("int") - 9).otherwise(2 * c.cast("int"))).otherwise(c.cast("int")))
     check = (10 - F.aggregate(digits, F.lit(0), lambda a, b: a + b) % 10) % 10
     octets = F.transform(F.split(text, r"\."), lambda x, k: F.when(F.length(x) == 1, 1 + draw(k, 9)).when(
         F.length(x) == 2, 10 + draw(k, 90)).otherwise(100 + draw(k, 155)).cast("string"))
-    out = F.when(kind == "card", F.concat(F.left(plain, F.lit(15)), check.cast("string"))).when(kind == "ip", F.array_join(octets, ".")).otherwise(plain)
+    out = F.when(kind == "card", F.concat(F.left(plain, F.length(text) - 1), check.cast("string"))).when(kind == "ip", F.array_join(octets, ".")).otherwise(plain)
     pick = lambda names, k: F.element_at(F.array(*map(F.lit, names)), draw(F.lit(k), len(names)) + 1)
     more = attempt // 3  # once single names run short, double ones are taken
     for group, names in GIVEN.items():
@@ -110,7 +118,8 @@ def _as_written(kind: Column, raw: Column, surrogate: Column) -> Column:
     before = lambda k: F.length(F.replace(F.substr(raw, F.lit(1), k), F.lit(" "), F.lit("")))
     spaced = F.transform(F.split(raw, ""), lambda c, k: F.when(c == " ", c).otherwise(F.substr(surrogate, before(k) + 1, F.lit(1))))
     return (F.when(kind.isin(_DIGITS), F.array_join(digits, "")).when(kind.isin("email", "secret"), F.array_join(letters, ""))
-            .when(kind == "iban", F.array_join(spaced, "")).otherwise(surrogate))
+            .when(kind == "iban", F.array_join(spaced, ""))
+            .when(raw.rlike(f"^{_INITIAL}$"), F.concat(F.left(surrogate, F.lit(1)), F.lit("."))).otherwise(surrogate))
 
 
 def surrogate_table(parts: DataFrame, key: str) -> DataFrame:
@@ -143,7 +152,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     """``docs`` with surrogates in place of personal data, and ``n_entities``, the number of places.
 
     Finds e-mail and IP addresses, telephone, card, account and social security numbers,
-    access keys, hexadecimal secrets, and names after a title. Null texts stay null with 0
+    access keys, hexadecimal secrets, names after a title, and all other places of such a name
+    in the same text. Null texts stay null with 0
     places. A column named ``n_entities`` is replaced.
     """
     found = lambda text: F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
@@ -154,13 +164,18 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     name = lambda kind, raw: F.concat_ws("|", kind, raw)
     # equal texts share one map; a surrogate depends on kind and form alone, so any map that has it is right
     maps = (parts.join(table, ["kind", "raw"]).groupBy("mark").agg(F.map_from_entries(F.collect_list(
-        F.struct(name(F.col("kind"), F.col("raw")), "surrogate"))).alias("by_name")))
+        F.struct(name(F.col("kind"), F.col("raw")), "surrogate"))).alias("by_name"),
+        F.array_sort(F.collect_list(F.when(F.col("kind").rlike("^(?:given|family)") & ~F.col("raw").rlike(f"^{_INITIAL}$"),
+                                           F.struct(F.col("raw").alias("word"), "surrogate")))).alias("people")))
     row = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), F.xxhash64(text).alias("mark"))
     text = F.col(f"row.`{text_column}`")
-    joined = row.join(maps, "mark", "left").withColumn("found", F.when(F.col("by_name").isNotNull(), found(text)))
-    new = F.transform("found", lambda x: F.array_join(F.transform(_parts(x), lambda part: F.coalesce(
-        F.col("by_name")[name(part["kind"], part["raw"])], part["raw"])), " "))
-    between = F.split(text, ANY, -1)
+    again = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(F.col("people.word"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    joined = (row.join(maps, "mark", "left").withColumn("pattern", F.when(F.size("people") > 0, again).otherwise(ANY))
+              .withColumn("found", F.when(F.col("by_name").isNotNull(), F.regexp_extract_all(text, F.col("pattern"), F.lit(0)))))
+    person = lambda x: F.get(F.filter("people", lambda one: one["word"] == x), F.lit(0))["surrogate"]
+    new = F.transform("found", lambda x: F.coalesce(person(x), F.array_join(F.transform(_parts(x), lambda part: F.coalesce(
+        F.col("by_name")[name(part["kind"], part["raw"])], part["raw"])), " ")))
+    between = F.split(text, F.col("pattern"), -1)
     rebuilt = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     columns = [F.when(F.col("found").isNull(), text).otherwise(rebuilt).alias(c) if c == text_column else F.col(f"row.`{c}`")
                for c in docs.columns if c.lower() != "n_entities"]

@@ -204,3 +204,14 @@ def test_few_toxic_labels_are_enough(spark):
     labels = spark.createDataFrame([(k, int(k < 10)) for k in range(68)], "doc_id long, toxic int")
     got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
     assert [got[k] for k in (900, 901, 902, 903)] == [1, 1, 1, 0]
+
+
+def test_surrogates_cover_later_mentions_and_other_formats(spark):
+    """Made-up personal data."""
+    rows = [(1, "Herr Paul Schmidt kam. Paul Schmidt sagte, Schmidt gehe."), (2, "Mr John Michael Smith and Mrs Ann B. van Doorn left"),
+            (3, "+49 30 1234567 or 030 1234567"), (4, "card 3782 822463 10005, not 2024-01-02 12:30")]
+    a, b, c, d = (r.text for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "id int, text string"), "k").orderBy("id").collect())
+    assert re.fullmatch(r"Herr (\S+) (\S+) kam\. \1 \2 sagte, \2 gehe\.", a) and not re.search("Paul |Schmidt", a)
+    assert re.fullmatch(r"Mr \S+ \S+ \S+ and Mrs \S+ \w\. van \S+ left", b) and not re.search("John|Michael|Smith|Ann |Doorn", b)
+    assert re.fullmatch(r"\+49 (\d\d) (\d{7}) or 0\1 \2", c) and "1234567" not in c
+    assert re.fullmatch(r"card 3\d{3} \d{6} \d{5}, not 2024-01-02 12:30", d) and "822463" not in d
