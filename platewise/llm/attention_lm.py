@@ -35,6 +35,7 @@ PIECE = 1024  # blocks scored at a time
 ROUNDS = 8
 STEP_BLOCKS = 256
 ENOUGH_TOKENS, MOST_PASSES = 6_000_000, 24  # a small corpus is passed several times
+TASK_TOKENS = 500_000  # with fewer, a task would send more weights than it reads subwords
 SLICES = 64  # parts of the weights that are averaged apart from each other
 COMMON_WORDS = 1 << 20
 END = 2 * SUBWORDS
@@ -347,6 +348,7 @@ def trained_model(texts: DataFrame, ranks_file: str) -> AttentionModel:
         counts[row.subword] = row.n
     model = AttentionModel(counts)
     passes = int(np.clip(ENOUGH_TOKENS // max(1, counts.sum()), 1, MOST_PASSES))
+    tasks = 1 + int(counts.sum()) // (ROUNDS * TASK_TOKENS)
     state = model.state([{name: np.zeros_like(value) for name, value in model.p.items()}] * 2)
     settled = False
     for turn in range(ROUNDS):
@@ -364,7 +366,7 @@ def trained_model(texts: DataFrame, ranks_file: str) -> AttentionModel:
                     [pa.array(np.arange(SLICES, dtype=np.int32)), pa.array([x.tobytes() for x in parts]),
                      pa.array(np.full(SLICES, sum(map(len, rows))))], ["slice", "weights", "n"])
 
-        found = (encoded.where(F.col("turn") == turn).select("tokens").mapInArrow(learn, "slice int, weights binary, n long")
+        found = (encoded.where(F.col("turn") == turn).select("tokens").coalesce(tasks).mapInArrow(learn, "slice int, weights binary, n long")
                  .groupBy("slice").applyInArrow(_averaged, "slice int, weights binary").collect())
         if found:
             state = np.concatenate([np.frombuffer(row.weights, np.float32) for row in sorted(found, key=lambda row: row.slice)])
