@@ -3,8 +3,7 @@
 Two linked sets differ in few shingles. If the hash range is cut into more parts than two
 sets can differ in shingles, at least one part holds the same shingles in both. So every set
 sends one signature for each part, and sets that share a signature form a family. Each
-family is then joined exactly: posting lists are ordered by set size so that blocks of sets
-of unfit size are skipped, and the overlaps of one set with all others are derived from those
+family is then joined exactly: only sets of fit size are compared, and the overlaps of one set with all others are derived from those
 of a similar set by adding and taking away only the shingles in which the two differ.
 """
 
