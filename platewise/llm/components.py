@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.tables import stored
+from platewise.operators.relational import join_on_hot_key
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -13,8 +14,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger neighbours to
     its smallest neighbour, then its smaller ones. Paths shrink to stars in a logarithmic
-    number of rounds. Minima are aggregated before they are joined back, so a node with very
-    many edges does not meet them all in one task.
+    number of rounds. Minima are aggregated before they are joined back, and the edges of a node
+    that has very many are spread over tasks for that join.
     """
     now = (edges.where(F.col(left) != F.col(right))
            .select(F.greatest(left, right).alias("hi"), F.least(left, right).alias("lo")).distinct())
@@ -23,9 +24,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         before = seen
         both = now.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(now.select("lo", "hi"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        larger = join_on_hot_key(both.where("v > u"), least, ["u"]).select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
         least = larger.groupBy("hi").agg(F.min("lo").alias("m"))
-        smaller = (larger.join(least, "hi")
+        smaller = (join_on_hot_key(larger, least, ["hi"])
                    .select(F.explode(F.array(F.struct(F.col("hi"), F.col("m").alias("lo")),
                                              F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
                    .select("e.*").where("hi <> lo").distinct())
