@@ -3,8 +3,10 @@
 Two linked sets differ in few shingles. If the hash range is cut into more parts than two
 sets can differ in shingles, at least one part holds the same shingles in both. So every set
 sends one signature for each part, and sets that share a signature form a family. Each
-family is then joined exactly: only sets of fit size are compared, and the overlaps of one set with all others are derived from those
-of a similar set by adding and taking away only the shingles in which the two differ.
+family is then joined exactly through lists of the sets that hold each shingle, ordered by size.
+Blocks of a list whose sets are of unfit size are skipped, and the overlaps of one set with all
+others are derived from those of a similar set by adding and taking away only the shingles in
+which the two differ.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
-from platewise.llm.tables import read_corpus, stored
-from platewise.llm.text import chunks, mix, shingle_sets, words
+from platewise.llm.tables import read_corpus, rows_with_ids, stored
+from platewise.llm.text import chunks, mix, shingle_bytes, shingle_sets, unpack_sets, words
 
-BLOCK_SETS = 4096
+BLOCK_SHINGLES = 1 << 19
+SKIP_FROM = 64
+WAYS = (1 << 62, 24, 12, 12, 6, 6, 6, 6)
 FLUSH = 1 << 18
 
 
@@ -58,13 +62,22 @@ def _signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[n
     """Signatures of all sets, and the index of the set that each belongs to.
 
     A part without shingles gives none. For small sets such a part could be the only one that
-    two linked sets have in common, so these are cut in up to four independent ways.
+    two linked sets have in common, so these are cut in up to eight independent ways. Sets so
+    small that linked ones differ in a single shingle are not cut: each sends a signature of the
+    whole set and one without each of its shingles, so that no link between them is lost.
     """
     sizes = np.diff(bounds)
-    found, sets = [], []
-    for joint, parts in _parts(sizes, percent):
-        for way, most in enumerate((1 << 62, 24, 12, 4)):
-            use = (parts > 1) & (parts <= most)
+    ranges = _parts(sizes, percent)
+    tiny = np.flatnonzero(np.any([parts == 2 for _, parts in ranges], 0) & (sizes > 0))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    total = np.zeros(len(sizes), np.uint64)
+    np.add.at(total, owner, tokens)
+    inside = np.isin(owner, tiny)
+    found = [mix(np.concatenate([total[tiny], total[owner[inside]] - tokens[inside]]) ^ np.uint64(0x5DEECE66D))]
+    sets = [np.concatenate([tiny, owner[inside]])]
+    for joint, parts in ranges:
+        for way, most in enumerate(WAYS):
+            use = (parts > 2) & (parts <= most)
             width = np.where(use, parts, 0)
             base = np.concatenate([[0], np.cumsum(width)])
             if not base[-1]:
@@ -82,8 +95,6 @@ def _signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[n
             sign = mix(sums ^ mix(label * np.uint64(1 << 20) + (joint[owner] + 2).astype(np.uint64)))
             found.append(sign[full])
             sets.append(owner[full])
-    if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
     return np.concatenate(found), np.concatenate(sets)
 
 
@@ -161,23 +172,29 @@ def linked_sets(tokens: np.ndarray, bounds: np.ndarray, percent: int, weights: n
     high = np.searchsorted(ordered, np.floor(ordered * 100 / percent + 1e-9), "right")
     root, weight = np.arange(count), np.zeros(count, np.int64)
     overlap, last = np.zeros(count, np.int64), np.empty(0, np.int64)
+    start = end = 0  # places whose overlaps are kept up to date; the rest of each list is skipped
 
     def add(which: np.ndarray, sign: int) -> None:
         for k in which.tolist():
-            overlap[postings[cuts[k]:cuts[k + 1]]] += sign
+            holders = postings[cuts[k]:cuts[k + 1]]
+            if len(holders) > SKIP_FROM:
+                holders = holders[slice(*np.searchsorted(holders, (start, end)))]
+            overlap[holders] += sign
 
     # Sets whose smallest shingles agree are similar, so each follows one like it.
     for i in sorted(range(count), key=lambda k: tuple(np.sort(tokens[bounds[k]:bounds[k + 1]])[:3].tolist())):
         now = sets[i]
         more, less = np.setdiff1d(now, last, assume_unique=True), np.setdiff1d(last, now, assume_unique=True)
-        if len(more) + len(less) < len(now):
+        a, b = low[place[i]], high[place[i]]
+        if start <= a and b <= end and len(more) + len(less) < len(now):
             add(more, 1)
             add(less, -1)
         else:
+            # room for similar sets that are a little smaller or larger
+            start, end = low[a], high[b - 1]
             overlap[:] = 0
             add(now, 1)
         last = now
-        a, b = low[place[i]], high[place[i]]
         shared = overlap[a:b]
         near = by_size[a:b][100 * shared >= percent * (ordered[a:b] + len(now) - shared)]
         near = near[near != i] if side is None else near[side[near] != side[i]]
@@ -191,13 +208,10 @@ def linked_sets(tokens: np.ndarray, bounds: np.ndarray, percent: int, weights: n
     return root, weight
 
 
-def _join_family(size: int, percent: int):
+def _join_family(percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc")
-        # words take many times the room of their text, so a large family is cut up piece by piece
-        parts = [shingle_sets(words(part["text"]), size) for batch in table.to_batches() for part in chunks(batch)]
-        tokens = np.concatenate([found for found, _ in parts])
-        bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(cuts) for _, cuts in parts]))])
+        tokens, bounds = unpack_sets(table["shingles"])
         side = None if table["first"][0].as_py() == table["second"][0].as_py() else table["block"].to_numpy()
         root, weight = linked_sets(tokens, bounds, percent, table["copies"].to_numpy(), side)
         doc = table["doc"].to_numpy()
@@ -215,8 +229,8 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_
     id that links lead to, its own included) and ``n_links`` (documents it is linked with).
     Rows without an id are left out; rows that repeat an id should repeat the text as well.
 
-    Equal sets are compared once. A family of more than BLOCK_SETS sets is joined in pairs of
-    blocks, so no task holds more than two blocks.
+    Equal sets are compared once. A family of more than BLOCK_SHINGLES shingles is joined in
+    pairs of blocks of about that many, so no task holds more than two blocks.
     """
     spark = docs.sparkSession
     texts = (docs.where(F.col(id_column).isNotNull())
@@ -224,21 +238,22 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_
     prints = stored(texts.mapInArrow(_prints(shingle_words), "doc long, n_shingles long, node long, check long"),
                     "set-prints")
     sets = prints.where("n_shingles > 0").groupBy("node", "check").agg(
-        F.min("doc").alias("doc"), F.count(F.lit(1)).alias("copies"))
+        F.min("doc").alias("doc"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles"))
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = (texts.mapInArrow(_send_signatures(shingle_words, percent, buckets),
                               "bucket int, signs binary, nodes binary, lefts binary, rights binary")
              .groupBy("bucket").applyInArrow(_family_edges, "left long, right long"))
     families = connected_components(edges, "left", "right")
-    members = stored(sets.join(families, "node").select("doc", "copies", F.col("root").alias("family")), "families")
-    blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+    members = stored(sets.join(families, "node").select("doc", "copies", "n_shingles", F.col("root").alias("family")), "families")
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = (members.join(blocks, "family")
               .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")).withColumn("other", other)
               .select("doc", "copies", "family", "block", F.least("block", "other").alias("first"),
                       F.greatest("block", "other").alias("second")))
-    links = stored(texts.dropDuplicates(["doc"]).join(placed, "doc").groupBy("family", "first", "second")
-                   .applyInArrow(_join_family(shingle_words, percent), "doc long, to long, n_links long"), "links")
+    shingles = rows_with_ids(texts, members, "doc").mapInArrow(shingle_bytes(shingle_words), "doc long, shingles binary")
+    links = stored(shingles.join(placed, "doc").groupBy("family", "first", "second")
+                   .applyInArrow(_join_family(percent), "doc long, to long, n_links long"), "links")
     roots = connected_components(links, "doc", "to").select(F.col("node").alias("doc"), "root")
     found = (sets.join(links.groupBy("doc").agg(F.sum("n_links").alias("n_links")), "doc", "left")
              .join(roots, "doc", "left")

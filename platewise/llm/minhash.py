@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
-from platewise.llm.tables import read_corpus, stored
-from platewise.llm.text import chunks, mix, shingle_sets, words
+from platewise.llm.tables import read_corpus, rows_with_ids, stored
+from platewise.llm.text import chunks, mix, shingle_bytes, shingle_sets, unpack_sets, words
 from platewise.operators.relational import SALTS, join_on_hot_key
 
 BANDS, ROWS = 40, 4
 BINS = BANDS * ROWS
-FAMILY_SHINGLES = 1 << 20
+FAMILY_SHINGLES = 1 << 18
 
 
 def bin_minima(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -77,17 +77,6 @@ def _sketches(size: int):
     return run
 
 
-def _shingles(size: int):
-    """The shingle set of every document, as the bytes of its ascending 64-bit hashes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch):
-                tokens, bounds = shingle_sets(words(part["text"]), size)
-                sets = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([part["doc"], pa.array(sets, pa.binary())], ["doc", "shingles"])
-    return run
-
-
 def linked_groups(tokens: np.ndarray, bounds: np.ndarray, percent: int, order: np.ndarray) -> np.ndarray:
     """For every set the first one in ``order`` that links lead to.
 
@@ -128,23 +117,21 @@ def _confirm(percent: int):
     """Ties from each member to one that links lead to."""
     def run(table: pa.Table) -> pa.Table:
         docs, agreed = table["doc"].to_numpy(), table["agreed"].to_numpy()
-        sets = table["shingles"].to_pylist()
-        bounds = np.concatenate([[0], np.cumsum([len(s) // 8 for s in sets])])
-        tokens = np.frombuffer(b"".join(sets), np.uint64)
+        tokens, bounds = unpack_sets(table["shingles"])
         group = linked_groups(tokens, bounds, percent, np.lexsort((docs, -agreed)))
         return pa.table({"doc": docs, "to": docs[group]})
     return run
 
 
 def _linked_with_centre(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = []
-            for one, other in zip(batch["shingles"], batch["centre_shingles"]):
-                a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (one, other))
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                close.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield pa.RecordBatch.from_arrays([batch["doc"], batch["centre"], pa.array(close, pa.bool_())], ["doc", "centre", "linked"])
+    """Whether each member of a block is linked with the family's centre, which comes as the second table."""
+    def run(block: pa.Table, centre: pa.Table) -> pa.Table:
+        tokens, bounds = unpack_sets(block["shingles"])
+        one, _ = unpack_sets(centre["shingles"])
+        before = np.concatenate([[0], np.cumsum(np.isin(tokens, one))])
+        shared = np.diff(before[bounds])
+        close = 100 * shared >= percent * (np.diff(bounds) + len(one) - shared)
+        return pa.table({"doc": block["doc"], "centre": np.full(len(close), centre["doc"][0].as_py()), "linked": close})
     return run
 
 
@@ -162,15 +149,18 @@ def _confirmed_links(members: DataFrame, percent: int, most: int) -> DataFrame:
     large = stored(sizes.where(F.col("weight") > most), "large-families")
     if large.isEmpty():
         return small
-    centres = large.join(members.select(F.col("doc").alias("centre"), F.col("shingles").alias("centre_shingles")), "centre")
-    with_centre = stored(join_on_hot_key(members.select("family", "doc", "shingles"), centres, ["family"])
-                         .select("doc", "centre", "shingles", "centre_shingles")
-                         .mapInArrow(_linked_with_centre(percent), "doc long, centre long, linked boolean"), "centre-links")
-    inside = members.join(large.select("family", "weight"), "family").join(with_centre.select("doc", "linked"), "doc")
-    apart = inside.where(~F.col("linked")).groupBy("family").agg(F.ceil(F.sum("n_shingles") / most).cast("int").alias("others"))
-    inside = inside.join(apart, "family").withColumn("blocks", F.ceil(F.col("weight") / most).cast("int"))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     lot = lambda count: F.pmod(F.xxhash64("doc"), F.col(count)).cast("int")
+    large = large.withColumn("blocks", F.ceil(F.col("weight") / most).cast("int"))
+    inside = members.join(large.select("family", "blocks"), "family")
+    centres = stored(large.join(members.select(F.col("doc").alias("centre"), "shingles"), "centre")
+                     .select("family", F.col("centre").alias("doc"), "shingles", every("blocks").alias("b")), "centres")
+    with_centre = stored(inside.select("family", "doc", "shingles", lot("blocks").alias("b")).groupBy("family", "b")
+                         .cogroup(centres.groupBy("family", "b"))
+                         .applyInArrow(_linked_with_centre(percent), "doc long, centre long, linked boolean"), "centre-links")
+    inside = inside.join(with_centre.select("doc", "linked"), "doc")
+    apart = inside.where(~F.col("linked")).groupBy("family").agg(F.ceil(F.sum("n_shingles") / most).cast("int").alias("others"))
+    inside = inside.join(apart, "family")
     rows = ["family", "doc", "agreed", "shingles"]
     others = inside.where(~F.col("linked")).select(*rows, lot("others").alias("a"), every("blocks").alias("b"))
     anyone = inside.select(*rows, every("others").alias("a"), lot("blocks").alias("b"))
@@ -210,11 +200,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
            .select("band", F.ceil(F.col("n") * parts / total).cast("int").alias(SALTS)))
     met = join_on_hot_key(entries, buckets, ["band"], hot=hot)
     ties = stored(met.groupBy("doc", "star").agg(F.sum("n").alias("agreed")), "minhash-ties")
-    families = connected_components(ties, "doc", "star").select(F.col("node").alias("doc"), F.col("root").alias("family"))
+    families = stored(connected_components(ties, "doc", "star").select(F.col("node").alias("doc"), F.col("root").alias("family")),
+                      "minhash-families")
     agreed = ties.groupBy("doc").agg(F.sum("agreed").alias("agreed"))
     members = families.join(agreed, "doc").join(sets.select("doc", "n_shingles"), "doc")
-    shingles = (texts.join(families.select("doc"), "doc", "left_semi").dropDuplicates(["doc"])
-                .mapInArrow(_shingles(shingle_words), "doc long, shingles binary"))
+    shingles = rows_with_ids(texts, families, "doc").mapInArrow(shingle_bytes(shingle_words), "doc long, shingles binary")
     links = stored(_confirmed_links(stored(members.join(shingles, "doc"), "minhash-members"), percent, family_shingles),
                    "minhash-links")
     roots = connected_components(links, "doc", "to").select(F.col("node").alias("doc"), "root")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.sources.tables import table_path
 from platewise.sources.workspace import new_work_dir
 
+MOST_BROADCAST_IDS = 1_000_000
+
 
 def read_corpus(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
@@ -27,3 +30,15 @@ def with_results(df: DataFrame, results: list[str], columns: list[str]) -> list[
     """The input columns to pass on next to ``results``: those whose names do not clash."""
     taken = {name.lower() for name in results}
     return [c for c in columns if c.lower() not in taken]
+
+
+def rows_with_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` stands in the stored table ``ids``, one for each value.
+
+    Up to MOST_BROADCAST_IDS ids (about 16 MB) are sent to all tasks, which then pass on only
+    the rows asked for. More ids are joined by a shuffle of both tables.
+    """
+    asked = ids.select(column)
+    if ids.count() <= MOST_BROADCAST_IDS:
+        asked = F.broadcast(asked)
+    return df.join(asked, column, "left_semi").dropDuplicates([column])

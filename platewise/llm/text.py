@@ -134,3 +134,21 @@ def shingle_sets(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     fresh = np.ones(len(tokens), bool)
     fresh[1:] = (tokens[1:] != tokens[:-1]) | (owners[1:] != owners[:-1])
     return tokens[fresh], np.searchsorted(owners[fresh], np.arange(len(counts) + 1))
+
+
+def shingle_bytes(size: int):
+    """For ``mapInArrow``: the shingle set of every text, as the bytes of its ascending 64-bit hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                tokens, bounds = shingle_sets(words(part["text"]), size)
+                sets = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([part["doc"], pa.array(sets, pa.binary())], ["doc", "shingles"])
+    return run
+
+
+def unpack_sets(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of a column made by :func:`shingle_bytes`, and the bounds of each set."""
+    sets = column.to_pylist()
+    bounds = np.concatenate([[0], np.cumsum([len(s) // 8 for s in sets])]).astype(np.int64)
+    return np.frombuffer(b"".join(sets), np.uint64), bounds

@@ -85,7 +85,7 @@ def test_join_equals_brute_force(docs):
 
 def test_blocks_of_a_large_family_find_the_same_links(docs, monkeypatch):
     whole = {tuple(r) for r in jaccard_join.jaccard_join(docs, 3, 80).collect()}
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 2)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 150)
     assert {tuple(r) for r in jaccard_join.jaccard_join(docs, 3, 80).collect()} == whole
 
 

@@ -1,0 +1,39 @@
+"""Sets of few shingles that are linked always share a signature; all sets are made up."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from platewise.llm.jaccard_join import _signatures, linked_sets
+
+
+@pytest.mark.parametrize("percent,shared,more,others", [(80, 4, 1, 0), (80, 8, 1, 1), (80, 8, 2, 0), (85, 6, 1, 0), (85, 17, 3, 0)])
+def test_linked_small_sets_meet(percent, shared, more, others):
+    draw, pairs = np.random.default_rng(5), 60_000
+    common = draw.integers(1, 2**64, (pairs, shared), np.uint64)
+    left = np.concatenate([common, draw.integers(1, 2**64, (pairs, others), np.uint64)], 1)
+    right = np.concatenate([common, draw.integers(1, 2**64, (pairs, more), np.uint64)], 1)
+    met = np.zeros(pairs, bool)
+    sides = []
+    for side in (left, right):
+        signs, sets = _signatures(np.sort(side, 1).ravel(), np.arange(pairs + 1) * side.shape[1], percent)
+        sides.append(np.unique(np.stack([sets.astype(np.uint64), signs], 1), axis=0))
+    both, counts = np.unique(np.concatenate(sides), axis=0, return_counts=True)
+    met[both[counts == 2][:, 0].astype(np.int64)] = True
+    assert met.all(), f"{(~met).sum()} of {pairs} pairs never meet"
+
+
+def test_skipping_by_size_changes_no_result():
+    """Sets of very different sizes that share most of their shingles, compared with brute force."""
+    draw = np.random.default_rng(2)
+    pool = np.sort(draw.integers(1, 2**64, 400, np.uint64))
+    sets = [np.sort(draw.choice(pool[:n], int(n * draw.uniform(0.8, 1)), replace=False)) for n in draw.choice([20, 60, 150, 400], 250)]
+    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    root, weight = linked_sets(np.concatenate(sets), bounds, 80, np.ones(len(sets), np.int64))
+    links = np.array([[100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for a in sets] for b in sets])
+    assert (weight == links.sum(1) - 1).all()
+    expected = np.arange(len(sets))
+    while (now := np.array([expected[row].min() for row in links])).tolist() != expected.tolist():
+        expected = now
+    assert root.tolist() == expected.tolist()
