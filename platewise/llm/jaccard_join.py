@@ -24,7 +24,7 @@ from platewise.llm.components import connected_components
 from platewise.llm.tables import read_corpus, rows_with_ids, stored
 from platewise.llm.text import chunks, mix, shingle_bytes, shingle_sets, unpack_sets, words
 
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 3 << 19
 SKIP_FROM = 64
 WAYS = (1 << 62, 24, 12, 12, 6, 6, 6, 6)
 FLUSH = 1 << 18
