@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from platewise import schemas
 from platewise.sources.tables import read_table, read_table_stream
-from platewise.sources.workspace import new_work_dir, read_parquet_or_none
+from platewise.sources.workspace import new_work_dir
 
 SELECTION_SCHEMA = schemas.MEAL_TABLES["selections"]
 
@@ -76,30 +76,36 @@ def run_selections_stream_dedupe(spark: SparkSession, source_dir: str, out_dir:
 COMPACT_EVERY = 20
 
 
-def _epochs(df: DataFrame | None, kind: str) -> list[int]:
-    if df is None:
-        return []
-    marker = f"kind={kind}/epoch="
-    return sorted({int(p.split(marker)[1].split("/")[0]) for p in df.inputFiles() if marker in p})
+def newest_epoch(spark: SparkSession, folder: str) -> int:
+    """Number of the last micro-batch that is completely written below ``folder``, -1 if there is none.
+
+    Lists one name for each micro-batch and none of their files.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/epoch=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return max((int(str(mark.getPath().getParent().getName()).split("=")[1]) for mark in found), default=-1)
 
 
-def read_latest(spark: SparkSession, log_dir: str, keys: list[str], schema: str,
-                before: int | None = None) -> DataFrame:
+def read_latest(spark: SparkSession, log_dir: str, keys: list[str], schema: str, before: int | None = None,
+                compact_every: int = COMPACT_EVERY) -> DataFrame:
     """The latest values per key in an update log, optionally only from micro-batches < ``before``.
 
-    The log holds ``kind=delta/epoch=N`` folders (keys changed by micro-batch N) and, every
-    few micro-batches, ``kind=full/epoch=N`` snapshots of all keys. Only the newest usable
-    snapshot and the deltas after it are read, so reads stay bounded as the stream runs.
+    The log holds ``kind=delta/epoch=N`` folders (keys changed by micro-batch N) and, for every
+    ``compact_every``-th micro-batch, a ``kind=full/epoch=N`` snapshot of all keys. The folders to
+    read follow from the numbers alone: the newest snapshot and the deltas after it.
     """
-    stored = read_parquet_or_none(spark, log_dir, f"{schema}, kind string, epoch long")
-    if stored is None:
+    last = newest_epoch(spark, f"{log_dir}/kind=delta") if before is None else before - 1
+    if last < 0:
         return spark.createDataFrame([], schema)
-    fulls = [e for e in _epochs(stored, "full") if before is None or e < before]
-    since = fulls[-1] if fulls else -1
-    rows = stored.where(((F.col("kind") == "full") & (F.col("epoch") == since))
-                        | ((F.col("kind") == "delta") & (F.col("epoch") > since)))
-    if before is not None:
-        rows = rows.where(F.col("epoch") < before)
+    since = last // compact_every * compact_every
+    paths = [f"{log_dir}/kind=delta/epoch={n}" for n in range(since + 1 if since else 0, last + 1)]
+    if since:
+        paths.append(f"{log_dir}/kind=full/epoch={since}")
+    rows = spark.read.option("basePath", log_dir).schema(f"{schema}, kind string, epoch long").parquet(*paths)
+    return _resolve(rows, keys, schema)
+
+
+def _resolve(rows: DataFrame, keys: list[str], schema: str) -> DataFrame:
     values = [c.split(" ")[0] for c in schema.split(", ") if c.split(" ")[0] not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
@@ -111,14 +117,15 @@ def _write_epoch(log_dir: str, keys: list[str], schema: str, compact_every: int
     Every micro-batch writes its changed keys to ``kind=delta/epoch=<id>``; every
     ``compact_every`` micro-batches it also writes the resolved latest values of all keys to
     ``kind=full/epoch=<id>``. Both writes overwrite their own folder, so a replayed
-    micro-batch leaves the same files.
+    micro-batch leaves the same files. A log keeps the ``compact_every`` it was begun with.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{log_dir}/kind=delta/epoch={epoch_id}")
+        spark, delta = batch.sparkSession, f"{log_dir}/kind=delta/epoch={epoch_id}"
+        batch.write.mode("overwrite").parquet(delta)
         if epoch_id > 0 and epoch_id % compact_every == 0:
-            snapshot = read_latest(spark, log_dir, keys, schema, before=epoch_id + 1)
-            snapshot.write.mode("overwrite").parquet(f"{log_dir}/kind=full/epoch={epoch_id}")
+            older = read_latest(spark, log_dir, keys, schema, epoch_id, compact_every).withColumn("epoch", F.lit(epoch_id - 1))
+            newer = spark.read.schema(schema).parquet(delta).withColumn("epoch", F.lit(epoch_id))
+            _resolve(older.unionByName(newer), keys, schema).write.mode("overwrite").parquet(f"{log_dir}/kind=full/epoch={epoch_id}")
     return write
 
 
@@ -145,54 +152,76 @@ def run_meal_popularity_stream(spark: SparkSession, source_dir: str, out_dir: st
     out = out_dir or new_work_dir(spark, "meal_popularity_stream")
     stream = read_table_stream(spark, source_dir, "selections", max_files_per_trigger)
     _run(count_meal_popularity(stream, f"{out}/updates", f"{out}/checkpoint", compact_every=compact_every))
-    return read_latest(spark, f"{out}/updates", POPULARITY_KEYS, POPULARITY_SCHEMA).select(
+    return read_latest(spark, f"{out}/updates", POPULARITY_KEYS, POPULARITY_SCHEMA, compact_every=compact_every).select(
         "mid", "made_date", F.col("n_rows").cast("bigint"))
 
 
 # ---------------------------------------------------------------------------------------
-# Kitchen counts: current choice per (athlete, delivery) as state, counts per day and meal.
+# Kitchen counts: current choice per (athlete, delivery) as state, counts per day and meal as a table.
+
+COUNT_SCHEMA = "event_date date, mid long, n_selections long"
 
-def track_current_choices(stream: DataFrame, updates_dir: str, checkpoint_dir: str, once: bool = True,
+
+def _move_counts(choices_dir: str, counts_dir: str, deliveries: DataFrame, compact_every: int):
+    """A ``foreachBatch`` writer that carries changed choices into the table of counts.
+
+    A changed choice takes one from its old meal and gives one to its new meal; the old meal is
+    looked up in the log of choices before this micro-batch. Each micro-batch writes the table
+    anew from that of the micro-batch before, so a replayed one leaves the same counts.
+    """
+    log_choices = _write_epoch(choices_dir, CHOICE_KEYS, CHOICE_SCHEMA, compact_every)
+    days = deliveries.select("did", F.to_date("event_time").alias("event_date"))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        log_choices(batch, epoch_id)
+        new = spark.read.schema(CHOICE_SCHEMA).parquet(f"{choices_dir}/kind=delta/epoch={epoch_id}")
+        old = read_latest(spark, choices_dir, CHOICE_KEYS, CHOICE_SCHEMA, epoch_id, compact_every).join(
+            new.select(*CHOICE_KEYS), CHOICE_KEYS, "left_semi")
+        moves = (new.select("did", "mid", F.lit(1).alias("n")).union(old.select("did", "mid", F.lit(-1)))
+                 .where(F.col("mid").isNotNull()).groupBy("did", "mid").agg(F.sum("n").alias("n_selections")).where("n_selections <> 0"))
+        changes = moves.join(days, "did").select("event_date", "mid", "n_selections")
+        counts = read_counts(spark, counts_dir, epoch_id - 1).unionByName(changes)
+        (counts.groupBy("event_date", "mid").agg(F.sum("n_selections").alias("n_selections")).where("n_selections > 0")
+         .write.mode("overwrite").parquet(f"{counts_dir}/epoch={epoch_id}"))
+    return write
+
+
+def read_counts(spark: SparkSession, counts_dir: str, epoch: int | None = None) -> DataFrame:
+    """The table of counts as the given micro-batch left it, by default the newest one."""
+    epoch = newest_epoch(spark, counts_dir) if epoch is None else epoch
+    if epoch < 0:
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    return spark.read.schema(COUNT_SCHEMA).parquet(f"{counts_dir}/epoch={epoch}")
+
+
+def count_current_choices(stream: DataFrame, deliveries: DataFrame, out_dir: str, once: bool = True,
                           compact_every: int = COMPACT_EVERY):
-    """Keep each (athlete, delivery)'s current choice in the state store as choices arrive.
+    """Keep the number of current choices per delivery day and meal up to date as choices arrive.
 
     The stream is aggregated per (athlete, delivery) with ``max(struct(made_at, mid))``:
     struct order is the choice order (later first, then larger meal, a NULL meal lowest),
     so the running maximum is the current choice. The aggregation runs in the JVM state
-    store; in update mode each micro-batch emits only the keys whose choice changed and
-    writes them to its own folder. Nothing else is joined per micro-batch: the delivery
-    (and its day) is part of the key and is looked up when the counts are read.
+    store; in update mode each micro-batch emits only the keys that it touched. Choices of
+    unknown deliveries are not counted, and counts that fall to zero have no row.
     """
     current = (stream.groupBy("athlete_pid", "did")
                .agg(F.max(F.struct("made_at", "mid")).alias("choice"))
                .select("athlete_pid", "did", "choice.mid"))
-    writer = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_write_epoch(updates_dir, CHOICE_KEYS, CHOICE_SCHEMA, compact_every)))
+    writer = (current.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/checkpoint")
+              .foreachBatch(_move_counts(f"{out_dir}/choices", f"{out_dir}/counts", deliveries, compact_every)))
     return _trigger(writer, once).start()
 
 
-def kitchen_counts(spark: SparkSession, updates_dir: str, deliveries: DataFrame) -> DataFrame:
-    """Per-day meal counts of the current choices in the written updates.
-
-    Each key's latest update (highest micro-batch id) is its current choice, so a changed
-    choice leaves its old meal's count; choices of unknown deliveries are dropped, and
-    counts that fall to zero have no row.
-    """
-    latest = read_latest(spark, updates_dir, CHOICE_KEYS, CHOICE_SCHEMA).where(F.col("mid").isNotNull())
-    days = deliveries.select("did", F.to_date("event_time").alias("event_date"))
-    return (latest.join(days, "did").groupBy("event_date", "mid")
-            .agg(F.count(F.lit(1)).alias("n_selections")))
-
-
 def run_kitchen_counts_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None,
                               deliveries_dir: str | None = None,
                               compact_every: int = COMPACT_EVERY) -> DataFrame:
     out = out_dir or new_work_dir(spark, "kitchen_counts_stream")
     stream = read_table_stream(spark, source_dir, "selections", max_files_per_trigger)
-    _run(track_current_choices(stream, f"{out}/updates", f"{out}/checkpoint", compact_every=compact_every))
     deliveries = read_table(spark, deliveries_dir or source_dir, "deliveries")
-    return kitchen_counts(spark, f"{out}/updates", deliveries)
+    _run(count_current_choices(stream, deliveries, out, compact_every=compact_every))
+    return read_counts(spark, f"{out}/counts")
 
 
 # ---------------------------------------------------------------------------------------

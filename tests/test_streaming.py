@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from platewise.streaming import selections_stream as ss
 from tests.compare import assert_same
@@ -91,3 +92,17 @@ def test_compacted_logs_give_the_same_answer(spark, odd_dir):
     counts = ss.run_kitchen_counts_stream(spark, feed, out_dir=out, max_files_per_trigger=1,
                                           deliveries_dir=odd_dir, compact_every=2)
     assert_same(counts, odd_dir, ss.KITCHEN_COUNTS_STREAM_SQL)
+
+
+def test_counts_of_a_replayed_micro_batch_stay_the_same(spark):
+    """Made-up choices: one moves to another meal, one is withdrawn, one is for an unknown delivery."""
+    out = tempfile.mkdtemp(prefix="platewise-out-")
+    deliveries = spark.createDataFrame([(1, "2026-01-05 10:00:00")], "did long, event_time string").withColumn(
+        "event_time", F.col("event_time").cast("timestamp_ntz"))
+    move = ss._move_counts(f"{out}/choices", f"{out}/counts", deliveries, compact_every=2)
+    steps = [[(1, 1, 7), (2, 1, 7), (3, 1, None), (4, 9, 7)], [(1, 1, 8), (3, 1, 7)], [(2, 1, None)], [(3, 1, 8), (2, 1, 5)]]
+    expected = [{7: 2}, {7: 2, 8: 1}, {7: 1, 8: 1}, {5: 1, 8: 2}]
+    for epoch, (rows, counts) in enumerate(zip(steps, expected)):
+        for _ in range(2):
+            move(spark.createDataFrame(rows, ss.CHOICE_SCHEMA), epoch)
+            assert {r.mid: r.n_selections for r in ss.read_counts(spark, f"{out}/counts").collect()} == counts
