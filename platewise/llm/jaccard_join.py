@@ -1,9 +1,7 @@
 """Similarity join of documents by the Jaccard index of their word shingles.
 
-Two linked sets differ in few shingles. If the hash range is cut into more parts than two
-sets can differ in shingles, at least one part holds the same shingles in both. So every set
-sends one signature for each part, and sets that share a signature form a family. Each
-family is then joined exactly through lists of the sets that hold each shingle, ordered by size.
+Sets that agree in a band of their MinHash values hang together in families. Each family is then
+joined exactly through lists of the sets that hold each shingle, ordered by size.
 Blocks of a list whose sets are of unfit size are skipped, and the overlaps of one set with all
 others are derived from those of a similar set by adding and taking away only the shingles in
 which the two differ.
@@ -11,143 +9,19 @@ which the two differ.
 
 from __future__ import annotations
 
-import hashlib
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
+from platewise.llm.minhash import candidates
 from platewise.llm.tables import read_corpus, rows_with_ids, stored
-from platewise.llm.text import chunks, mix, shingle_bytes, shingle_sets, unpack_sets, words
+from platewise.llm.text import shingle_bytes, unpack_sets
+from platewise.operators.relational import join_on_hot_key
 
 BLOCK_SHINGLES = 3 << 19
 SKIP_FROM = 64
-WAYS = (1 << 62, 24, 12, 12, 6, 6, 6, 6)
-FLUSH = 1 << 18
-
-
-def _prints(size: int):
-    """The number of shingles and a 128-bit fingerprint of every document's set."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch):
-                tokens, bounds = shingle_sets(words(part["text"]), size)
-                data, counts = memoryview(tokens.tobytes()), np.diff(bounds)
-                marks = np.array([np.frombuffer(hashlib.blake2b(data[8 * a:8 * b], digest_size=16).digest(), np.int64)
-                                  for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([part["doc"], pa.array(counts), pa.array(marks[:, 0]),
-                                                  pa.array(marks[:, 1])], ["doc", "n_shingles", "node", "check"])
-    return run
-
-
-def _parts(sizes: np.ndarray, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For two overlapping size ranges that hold each set: the range's id and its number of parts.
-
-    Linked sets differ in size by a factor of at most 100 / percent, so they share a range.
-    """
-    base = 100 / percent * (1 + 1e-9)
-    level = np.floor(np.log(np.maximum(sizes, 1)) / math.log(base)).astype(np.int64)
-    out = []
-    for joint in (level - 1, level):
-        largest = np.floor(base ** (joint + 2))
-        out.append((joint, np.floor((100 - percent) / (100 + percent) * 2 * largest).astype(np.int64) + 1))
-    return out
-
-
-def _signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all sets, and the index of the set that each belongs to.
-
-    A part without shingles gives none. For small sets such a part could be the only one that
-    two linked sets have in common, so these are cut in up to eight independent ways. Sets so
-    small that linked ones differ in a single shingle are not cut: each sends a signature of the
-    whole set and one without each of its shingles, so that no link between them is lost.
-    """
-    sizes = np.diff(bounds)
-    ranges = _parts(sizes, percent)
-    tiny = np.flatnonzero(np.any([parts == 2 for _, parts in ranges], 0) & (sizes > 0))
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    total = np.zeros(len(sizes), np.uint64)
-    np.add.at(total, owner, tokens)
-    inside = np.isin(owner, tiny)
-    found = [mix(np.concatenate([total[tiny], total[owner[inside]] - tokens[inside]]) ^ np.uint64(0x5DEECE66D))]
-    sets = [np.concatenate([tiny, owner[inside]])]
-    for joint, parts in ranges:
-        for way, most in enumerate(WAYS):
-            use = (parts > 2) & (parts <= most)
-            width = np.where(use, parts, 0)
-            base = np.concatenate([[0], np.cumsum(width)])
-            if not base[-1]:
-                continue
-            rows = np.repeat(use, sizes)
-            chosen = tokens if use.all() else tokens[rows]
-            spread = mix(chosen + np.uint64(way)) >> np.uint64(32)
-            per_set = np.where(use, sizes, 0)
-            part = (spread * np.repeat(width, per_set).astype(np.uint64)) >> np.uint64(32)
-            sums = np.zeros(base[-1], np.uint64)
-            np.add.at(sums, part.astype(np.int64) + np.repeat(base[:-1], per_set), chosen)
-            owner = np.repeat(np.arange(len(sizes)), width)
-            label = (np.arange(base[-1]) - base[owner]).astype(np.uint64) * np.uint64(8) + np.uint64(way)
-            full = sums != 0
-            sign = mix(sums ^ mix(label * np.uint64(1 << 20) + (joint[owner] + 2).astype(np.uint64)))
-            found.append(sign[full])
-            sets.append(owner[full])
-    return np.concatenate(found), np.concatenate(sets)
-
-
-def _stars(signs: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One (signature, node) for each signature, and edges from its other nodes to that node."""
-    order = np.lexsort((nodes, signs))
-    signs, nodes = signs[order], nodes[order]
-    first = np.ones(len(signs), bool)
-    first[1:] = signs[1:] != signs[:-1]
-    centre = nodes[first][np.cumsum(first) - 1] if len(signs) else nodes
-    apart = nodes != centre
-    edges = np.unique(np.stack([nodes[apart], centre[apart]], 1), axis=0)
-    return signs[first], nodes[first], edges[:, 0], edges[:, 1]
-
-
-def _send_signatures(size: int, percent: int, buckets: int):
-    """Signatures packed by bucket; sets of one task that share a signature are sent as edges."""
-    def packed(signs, nodes):
-        signs, nodes, left, right = _stars(np.concatenate(signs), np.concatenate(nodes))
-        to, also = (signs % np.uint64(buckets)).astype(np.int64), left.view(np.uint64) % np.uint64(buckets)
-        order, other = np.argsort(to, kind="stable"), np.argsort(also, kind="stable")
-        cuts, others = (np.searchsorted(x, np.arange(buckets + 1)) for x in (to[order], also[other]))
-        column = lambda values, at, cut: pa.array([values[at[a:b]].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(buckets, dtype=np.int32)), column(signs, order, cuts), column(nodes, order, cuts),
-             column(left, other, others), column(right, other, others)], ["bucket", "signs", "nodes", "lefts", "rights"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signs, nodes, held = [], [], 0
-        for batch in batches:
-            for part in chunks(batch):
-                tokens, bounds = shingle_sets(words(part["text"]), size)
-                data = memoryview(tokens.tobytes())
-                names = np.array([int.from_bytes(hashlib.blake2b(data[8 * a:8 * b], digest_size=16).digest()[:8], "little", signed=True)
-                                  for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], np.int64)
-                found, sets = _signatures(tokens, bounds, percent)
-                signs.append(found)
-                nodes.append(names[sets])
-                held += len(found)
-                if held > FLUSH:
-                    yield packed(signs, nodes)
-                    signs, nodes, held = [], [], 0
-        if held:
-            yield packed(signs, nodes)
-    return run
-
-
-def _family_edges(table: pa.Table) -> pa.Table:
-    """Edges of one bucket: those that tasks found by themselves, and those between tasks."""
-    column = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in table[name]), kind)
-    _, _, left, right = _stars(column("signs", np.uint64), column("nodes", np.int64))
-    return pa.table({"left": np.concatenate([left, column("lefts", np.int64)]),
-                     "right": np.concatenate([right, column("rights", np.int64)])})
 
 
 def linked_sets(tokens: np.ndarray, bounds: np.ndarray, percent: int, weights: np.ndarray,
@@ -229,22 +103,15 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_
     id that links lead to, its own included) and ``n_links`` (documents it is linked with).
     Rows without an id are left out; rows that repeat an id should repeat the text as well.
 
+    The search for candidates is made for links of 80 percent and more; below, it loses some.
     Equal sets are compared once. A family of more than BLOCK_SHINGLES shingles is joined in
     pairs of blocks of about that many, so no task holds more than two blocks.
     """
-    spark = docs.sparkSession
     texts = (docs.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text")))
-    prints = stored(texts.mapInArrow(_prints(shingle_words), "doc long, n_shingles long, node long, check long"),
-                    "set-prints")
-    sets = prints.where("n_shingles > 0").groupBy("node", "check").agg(
-        F.min("doc").alias("doc"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles"))
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (texts.mapInArrow(_send_signatures(shingle_words, percent, buckets),
-                              "bucket int, signs binary, nodes binary, lefts binary, rights binary")
-             .groupBy("bucket").applyInArrow(_family_edges, "left long, right long"))
-    families = connected_components(edges, "left", "right")
-    members = stored(sets.join(families, "node").select("doc", "copies", "n_shingles", F.col("root").alias("family")), "families")
+    prints, sets, ties = candidates(texts, shingle_words)
+    families = connected_components(ties, "doc", "star")
+    members = stored(sets.join(families, F.col("doc") == F.col("node")).select("doc", "copies", "n_shingles", F.col("root").alias("family")), "families")
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = (members.join(blocks, "family")
@@ -257,9 +124,9 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_
     roots = connected_components(links, "doc", "to").select(F.col("node").alias("doc"), "root")
     found = (sets.join(links.groupBy("doc").agg(F.sum("n_links").alias("n_links")), "doc", "left")
              .join(roots, "doc", "left")
-             .select("node", "check", F.coalesce("root", "doc").alias("root"),
+             .select("mark", F.coalesce("root", "doc").alias("root"),
                      (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return (prints.join(found, ["node", "check"], "left")
+    return (join_on_hot_key(prints, found, ["mark"], "left")
             .select(F.col("doc").alias(id_column), "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("doc")).alias("component_id"),
                     F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(0).alias("n_links")))

@@ -169,6 +169,31 @@ def _confirmed_links(members: DataFrame, percent: int, most: int) -> DataFrame:
     return small.union(with_centre.where("linked").select("doc", "centre")).union(rest)
 
 
+def candidates(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketches of all ``texts`` (``doc``, ``text``), their distinct sets, and ties between sets that may be alike.
+
+    ``sketches``: ``doc``, ``n_shingles``, ``mark`` (equal for equal sets). ``sets``: ``mark``,
+    ``doc`` (the smallest that has the set), ``copies``, ``n_shingles``. ``ties``: ``doc``, ``star``
+    (the smallest of a bucket) and ``agreed`` (how many sets agree with it in some band). Two sets
+    at 80 percent have a chance of about one in a billion not to hang together through ties.
+    """
+    sketches = stored(texts.mapInArrow(_sketches(shingle_words), "doc long, n_shingles long, mark binary, bands array<long>"),
+                      "minhash-sketches")
+    sets = stored(sketches.where("n_shingles > 0").groupBy("mark")
+                  .agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("copies"), F.any_value("n_shingles").alias("n_shingles"),
+                       F.any_value("bands").alias("bands")), "minhash-sets")
+    entries = sets.select("doc", F.explode("bands").alias("band"))
+    buckets = stored(entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("star")).where("n > 1"),
+                     "minhash-buckets")
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = buckets.agg(F.sum("n")).scalar()
+    hot = (buckets.where(F.col("n") * 1000 >= total)
+           .select("band", F.ceil(F.col("n") * parts / total).cast("int").alias(SALTS)))
+    met = join_on_hot_key(entries, buckets, ["band"], hot=hot)
+    ties = stored(met.groupBy("doc", "star").agg(F.sum("n").alias("agreed")), "minhash-ties")
+    return sketches.drop("bands"), sets.drop("bands"), ties
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
                 text_column: str = "text", family_shingles: int = FAMILY_SHINGLES) -> DataFrame:
     """Documents in groups of near copies, of which one each is kept.
@@ -186,20 +211,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     """
     texts = (docs.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text")))
-    sketches = stored(texts.mapInArrow(_sketches(shingle_words), "doc long, n_shingles long, mark binary, bands array<long>"),
-                      "minhash-sketches")
-    sets = stored(sketches.where("n_shingles > 0").groupBy("mark")
-                  .agg(F.min("doc").alias("doc"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")),
-                  "minhash-sets")
-    entries = sets.select("doc", F.explode("bands").alias("band"))
-    buckets = stored(entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("star")).where("n > 1"),
-                     "minhash-buckets")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = buckets.agg(F.sum("n")).scalar()
-    hot = (buckets.where(F.col("n") * 1000 >= total)
-           .select("band", F.ceil(F.col("n") * parts / total).cast("int").alias(SALTS)))
-    met = join_on_hot_key(entries, buckets, ["band"], hot=hot)
-    ties = stored(met.groupBy("doc", "star").agg(F.sum("n").alias("agreed")), "minhash-ties")
+    sketches, sets, ties = candidates(texts, shingle_words)
     families = stored(connected_components(ties, "doc", "star").select(F.col("node").alias("doc"), F.col("root").alias("family")),
                       "minhash-families")
     agreed = ties.groupBy("doc").agg(F.sum("agreed").alias("agreed"))
