@@ -26,6 +26,7 @@ from platewise.operators.relational import SALTS, join_on_hot_key
 BANDS, ROWS = 40, 4
 BINS = BANDS * ROWS
 FAMILY_SHINGLES = 1 << 18
+SETS_AT_ONCE = 1024
 
 
 def bin_minima(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -50,11 +51,18 @@ def bin_minima(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def band_hashes(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One hash a band of every set: sets agree in it if they agree in all bins of the band."""
-    minima = bin_minima(tokens, bounds).reshape(-1, BANDS, ROWS)
-    out = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), minima.shape[:2])
-    for k in range(ROWS):
-        out = mix(out * np.uint64(37) + minima[:, :, k])
+    """One hash a band of every set: sets agree in it if they agree in all bins of the band.
+
+    Works on SETS_AT_ONCE sets at a time, since the bins of short texts take far more room than the texts.
+    """
+    out = np.empty((len(bounds) - 1, BANDS), np.uint64)
+    for start in range(0, len(out), SETS_AT_ONCE):
+        some = bounds[start:start + SETS_AT_ONCE + 1]
+        minima = bin_minima(tokens[some[0]:some[-1]], some - some[0]).reshape(-1, BANDS, ROWS)
+        hashes = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), minima.shape[:2])
+        for k in range(ROWS):
+            hashes = mix(hashes * np.uint64(37) + minima[:, :, k])
+        out[start:start + SETS_AT_ONCE] = hashes
     return out
 
 
