@@ -250,12 +250,15 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_file: str, id_column: s
                 text_column: str = "text") -> DataFrame:
     """Log10 probability of every text, under the attention model and under smoothed word counts.
 
-    Both learn from all rows where ``held_out`` is false, and from no others. Words have A-Z lower-cased; a text is its words and one end. Returns the id, ``held_out``,
-    ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` and
-    ``score``. Null texts count as empty; rows that repeat an id are scored one by one.
+    Both learn from all rows where ``held_out`` is false, and from no others. Words have A-Z
+    lower-cased; a text is its words and one end. Returns the id, ``held_out``, ``n_tokens``,
+    ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` and ``score``.
+    Null texts count as empty; rows that repeat an id, or have none, are scored one by one.
+    Without training words every word is unknown, and the attention model keeps the weights
+    it starts with.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text_column).alias("text"))
     training = rows.where(~F.col("held_out"))
     counts = stored(training.select("text").mapInArrow(_word_counts, "word long, n long")
@@ -286,24 +289,24 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_file: str, id_column: s
                 at[at == len(names)] = 0
                 hit = names[at] == found.hashes.view(np.int64) if len(names) else np.zeros(len(at), bool)
                 n = len(part)
-                base = np.bincount(found.owners[hit], logs[at[hit]] if len(names) else None, n)
+                base = np.bincount(found.owners[hit], logs[at[hit]], n).astype(float)  # integers if nothing is hit
                 rare = np.concatenate([[0], np.cumsum(~hit)])[found.bounds].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["held_out"], pa.array(found.counts + 1), pa.array(np.bincount(found.owners[hit], minlength=n)),
+                    [part["row"], part["id"], part["held_out"], pa.array(found.counts + 1), pa.array(np.bincount(found.owners[hit], minlength=n)),
                      pa.array(base), pa.array(model.score(*subwords(found, ranks_file), n)),
                      pa.ListArray.from_arrays(pa.array(rare), pa.array(found.hashes.view(np.int64)[~hit]))],
-                    ["id", "held_out", "n_tokens", "n_common", "common", "score", "rare"])
+                    ["row", "id", "held_out", "n_tokens", "n_common", "common", "score", "rare"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    scored = stored(rows.mapInArrow(scores, f"id {kind}, held_out boolean, n_tokens long, n_common long, common double, "
+    scored = stored(rows.mapInArrow(scores, f"row long, id {kind}, held_out boolean, n_tokens long, n_common long, common double, "
                                             "score double, rare array<long>"), "text-scores")
     # each rare word is at most one in COMMON_WORDS of all, so no word fills a task
-    rare = (scored.select("id", F.explode("rare").alias("word")).groupBy("id", "word").agg(F.count(F.lit(1)).alias("times"))
-            .join(counts.where(F.col("n") < least), "word").groupBy("id")
+    rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
+            .join(counts.where(F.col("n") < least), "word").groupBy("row")
             .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("rare_sum")))
     end = float(np.log10(n_train + 1.0))
     norm = float(np.log10(n_all + n_distinct + 1.0))
-    return (scored.drop("rare").join(rare, "id", "left")
+    return (scored.drop("rare").join(rare, "row", "left")
             .select(F.col("id").alias(id_column), "held_out", "n_tokens",
                     (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(n_train > 0)).alias("n_known"),
                     F.lit(n_all).cast("long").alias("train_tokens"),
