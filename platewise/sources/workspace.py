@@ -11,7 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +37,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/platewise/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder below the shared checkpoint folder and read back.
+
+    Later steps read the files instead of repeating the work, and losing an executor loses nothing.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_parquet_or_none(spark: SparkSession, path: str, schema=None):
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
