@@ -10,7 +10,7 @@ DIGIT_BITS = 12
 MOST_BROADCAST = 100_000
 
 
-def cut_points(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+def cut_points(rows: DataFrame, budgets: DataFrame, like_slack: float = 1.0) -> DataFrame:
     """For each group the position below which its rows weigh about its budget.
 
     ``rows``: ``group``, ``position`` (0 to 2^60 - 1), ``weight``. ``budgets``: ``group``,
@@ -18,7 +18,8 @@ def cut_points(rows: DataFrame, budgets: DataFrame) -> DataFrame:
 
     Each step sums weights by the next 12 bits of the position, finds the bin in which the
     budget runs out, and looks only into that bin afterwards. A bin that weighs no more than
-    the slack stays whole. The last bin counts in if that comes nearer to the budget. A
+    the slack stays whole; rows that differ in the last 12 bits alone stay together up to
+    ``like_slack`` times the slack. The last bin counts in if that comes nearer to the budget. A
     larger budget always takes all that a smaller one takes. Up to MOST_BROADCAST groups are
     broadcast, so that a group with very many rows is not gathered for the joins.
     """
@@ -40,7 +41,8 @@ def cut_points(rows: DataFrame, budgets: DataFrame) -> DataFrame:
         rest = F.col("left") - (F.col("bin.upto") - F.col("bin.weight"))
         prefix = F.shiftleft("prefix", DIGIT_BITS) + F.col("bin.digit")
         edge = F.shiftleft(prefix + (2 * rest >= F.col("bin.weight")).cast("long"), shift)
-        done = F.lit(True) if not shift else F.col("bin.weight") <= F.col("slack")
+        allowed = F.col("slack") * (like_slack if shift == DIGIT_BITS else 1.0)
+        done = F.lit(True) if not shift else F.col("bin.weight") <= allowed
         state = ends.select("group", rest.alias("left"), "slack", prefix.alias("prefix"),
                             F.coalesce("cut", F.when(done, edge)).alias("cut"))
     return state.select("group", "cut")

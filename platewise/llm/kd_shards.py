@@ -22,15 +22,15 @@ def text_dimensions(text: Column) -> dict[str, Column]:
             "beyond_ascii": (size - F.char_length(text)) / F.greatest(size, F.lit(1)) * 1.5}
 
 
-def kd_shards(docs: DataFrame, shards: int = 16, slack: float = 0.005, id_column: str = "doc_id",
-              text_column: str = "text") -> DataFrame:
+def kd_shards(docs: DataFrame, shards: int = 16, slack: float = 0.005, group_slack: float = 0.1,
+              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: the id, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     Size is the text's UTF-8 bytes plus 1. Starting with all documents, each node is split at the
     median of bytes along the dimension in which it is widest, until every leaf holds
-    1 / ``shards`` of the bytes. Documents at the same place are parted by a hash of their
-    text, and equal texts only if they weigh more than ``slack`` of the node. Slots count
-    from 0 in each shard. Null texts count as empty; null and repeated ids are rows like others.
+    1 / ``shards`` of the bytes; a cut may miss by ``slack`` of a shard. Documents at the same place
+    are parted by a hash of their text, and equal texts only if together they weigh more than
+    ``group_slack`` of a shard. Slots count from 0 in each shard. Null texts count as empty; null and repeated ids are rows like others.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     places = text_dimensions(text)
@@ -57,7 +57,7 @@ def kd_shards(docs: DataFrame, shards: int = 16, slack: float = 0.005, id_column
         budgets = rows.sparkSession.createDataFrame(
             [(n, size * (nodes[n] // 2) / nodes[n], size * slack / nodes[n]) for n, _, size in split],
             "group int, budget double, slack double")
-        cuts = {r.group: r.cut for r in cut_points(placed, budgets).collect()}
+        cuts = {r.group: r.cut for r in cut_points(placed, budgets, group_slack / slack).collect()}
         moved = [(n, F.when(F.shiftleft(F.col(name), POSITION_BITS - DIGIT_BITS) + F.col("tie") >= cuts[n],
                             n + nodes[n] // 2).otherwise(n)) for n, name, _ in split]
         rows = stored(now.select("id", "weight", "crc", "tie", *codes, F.coalesce(_choose("node", moved), "node").alias("at")),
