@@ -5,13 +5,15 @@ from __future__ import annotations
 import pytest
 
 from platewise.functions.expressions import within
-from platewise.plans import audits, needs, recommendations, sales
+from platewise.plans import audits, needs, purchases, recommendations, sales, unsafe_choices
 from tests.compare import assert_same
 from pyspark.sql import functions as F
 
 JOBS = [(needs.run_custom_selection_nutrition, needs.CUSTOM_SELECTION_NUTRITION_SQL),
         (needs.run_meal_eligibility, needs.MEAL_ELIGIBILITY_SQL),
         (recommendations.run_recommended_meals, recommendations.RECOMMENDED_MEALS_SQL),
+        (unsafe_choices.run_unsafe_selections, unsafe_choices.UNSAFE_SELECTIONS_SQL),
+        (purchases.run_ingredient_purchase_plan, purchases.INGREDIENT_PURCHASE_PLAN_SQL),
         (audits.run_repeated_alternate_keys, audits.REPEATED_ALTERNATE_KEYS_SQL),
         (sales.run_supplier_named, sales.SUPPLIER_NAMED_SQL)]
 
