@@ -115,3 +115,13 @@ def test_alternative_forms_agree(spark, request, which):
     per_supplier = {r.s_nationkey for r in sales.run_supplier_nations_for_customer(spark, source).collect()}
     assert per_line == per_supplier
     assert sales.run_supplier_nations_per_line(spark, source).count() >= len(per_supplier)
+
+
+def test_pairs_of_one_nation_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sales, "PAIRS_PER_BLOCK", 1000)
+    customer = spark.range(300).selectExpr("id c_custkey", "'c' c_name", "if(id = 0, null, 1) c_nationkey")
+    supplier = spark.range(300).selectExpr("id s_suppkey", "'s' s_name", "1 s_nationkey")
+    pairs = sales.colocated_customer_supplier_pairs(customer, supplier)
+    made = pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.countDistinct("c_custkey", "s_suppkey").alias("d")).collect()
+    assert sum(r.n for r in made) == sum(r.d for r in made) == 299 * 300
+    assert max(r.n for r in made) < 299 * 300 / 3
