@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.operators.relational import dealt, partitions_for
+
 
 def missing_values(df: DataFrame, table_name: str, key_col: str, columns: Sequence[str]) -> DataFrame:
     """One row per (table_name, key, column_name) where some row of the key misses the column.
@@ -30,7 +32,7 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], value_col: str,
     """Keys with more than one row, with the number of distinct values (NULL counted as one)."""
     distinct_values = (F.countDistinct(value_col)
                        + F.max(F.col(value_col).isNull().cast("int")))
-    return (df.groupBy(*keys)
+    return (dealt(df, partitions_for(df), *keys).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias(rows_name), distinct_values.cast("bigint").alias(values_name))
             .where(F.col(rows_name) > 1))
 

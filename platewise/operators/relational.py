@@ -14,6 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT, SALTS = "_salt", "_salts"
+ROWS_PER_PARTITION = 1_000_000
+
+
+def partitions_for(table: DataFrame) -> int | None:
+    """How many partitions keep the memory of one task the same however many rows ``table`` has.
+
+    None if the session's shuffle partitions are enough. Counting a stored table only reads the
+    footers of its files.
+    """
+    needed = -(-table.count() // ROWS_PER_PARTITION)
+    return needed if needed > _shuffle_partitions(table) else None
+
+
+def dealt(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """``df`` in that many partitions by ``keys``; unchanged if ``partitions`` is None."""
+    return df.repartition(partitions, *keys) if partitions else df
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
