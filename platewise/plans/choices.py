@@ -25,7 +25,7 @@ from platewise.functions.expressions import (
     month_start,
     timestamp_literal,
 )
-from platewise.operators.relational import hot_keys, join_on_hot_key, latest_per_key, top_k_with_ties
+from platewise.operators.relational import SALTS, dealt, hot_keys, join_on_hot_key, latest_per_key, partitions_for, top_k_with_ties
 from platewise.plans import meals as meal_plans
 from platewise.sources.tables import read_tables
 
@@ -211,13 +211,17 @@ def top_meals_per_sport(current: DataFrame, deliveries: DataFrame, teams: DataFr
 
 
 def approx_distinct_athletes_per_meal(selections: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Estimated distinct athletes per meal over all raw rows (HyperLogLog++ sketches).
+    """Estimated distinct athletes per meal over all raw rows.
 
-    Each task builds one sketch per meal and only sketches are shuffled, so the hot meal
-    costs no more than any other.
+    Popular meals (see :func:`hot_meals`) get HyperLogLog++ sketches: each task builds one per
+    meal and only sketches are shuffled, so the hot meal costs no more than any other. A sketch
+    takes several kilobytes, far more than the athletes of an ordinary meal, who are counted.
     """
-    return (selections.where(F.col("mid").isNotNull()).groupBy("mid")
-            .agg(F.approx_count_distinct("athlete_pid", rsd).alias("n_athletes")))
+    rows = (selections.where(F.col("mid").isNotNull()).select("mid", "athlete_pid")
+            .join(F.broadcast(hot_meals(selections)), "mid", "left"))
+    popular = rows.where(F.col(SALTS).isNotNull()).groupBy("mid").agg(F.approx_count_distinct("athlete_pid", rsd).alias("n_athletes"))
+    others = dealt(rows.where(F.col(SALTS).isNull()), partitions_for(selections), "mid")
+    return popular.union(others.groupBy("mid").agg(F.countDistinct("athlete_pid").alias("n_athletes")))
 
 
 def approx_calorie_quantiles(current: DataFrame, nutrition: DataFrame,
