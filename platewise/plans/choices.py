@@ -38,17 +38,23 @@ def choice_order() -> list:
     return [F.col("made_at").desc(), F.col("mid").desc_nulls_last()]
 
 
-def current_selections(selections: DataFrame) -> DataFrame:
+def current_selections(selections: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (athlete_pid, did): the athlete's latest choice for that delivery.
 
     The feed is hash-partitioned on ``did`` only. That satisfies the window's clustering on
     (athlete_pid, did) and is also the partitioning every later join to ``deliveries``
-    needs, so reports on current choices shuffle the feed exactly once.
+    needs, so reports on current choices shuffle the feed exactly once. A long feed needs
+    more ``partitions`` than the session's (see :func:`partitions_for`).
     """
-    feed = selections.select(*SELECTION_COLUMNS).repartition("did")
+    feed = _by_delivery(selections, partitions)
     return latest_per_key(feed, CHOICE_KEY, choice_order())
 
 
+def _by_delivery(selections: DataFrame, partitions: int | None) -> DataFrame:
+    rows = selections.select(*SELECTION_COLUMNS)
+    return dealt(rows, partitions, "did") if partitions else rows.repartition("did")
+
+
 def merge_current_selections(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert a batch of raw choices into a stored current-choice table.
 
@@ -187,7 +193,7 @@ def missing_selections(deliveries: DataFrame, roster: DataFrame, athletes: DataF
 
 def late_selections(selections: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Distinct selection rows made at or after their delivery's event time."""
-    rows = selections.select(*SELECTION_COLUMNS).repartition("did").distinct()
+    rows = _by_delivery(selections, partitions_for(selections)).distinct()
     late = (rows.join(deliveries.select("did", "event_time"), "did")
             .where(F.col("made_at") >= F.col("event_time")))
     minutes = floor_div(micros_between("event_time", "made_at"), MICROS_PER_MINUTE)
@@ -298,8 +304,13 @@ def people_named(people: DataFrame, first_name: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of raw tables.
 
-def _current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_selections(read_tables(spark, source_dir, ["selections"])["selections"])
+def _current(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
+    feed = _table(spark, source_dir, "selections")
+    return current_selections(feed, partitions or partitions_for(feed))
+
+
+def _feed_partitions(spark: SparkSession, source_dir: str) -> int | None:
+    return partitions_for(_table(spark, source_dir, "selections"))
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -328,7 +339,7 @@ def run_team_calorie_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_athlete_calorie_history(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = _table(spark, source_dir, "selections")
-    return athlete_calorie_history(current_selections(feed), _table(spark, source_dir, "deliveries"),
+    return athlete_calorie_history(current_selections(feed, partitions_for(feed)), _table(spark, source_dir, "deliveries"),
                                    meal_plans.run_meal_nutrition(spark, source_dir), hot=hot_meals(feed))
 
 
@@ -362,7 +373,7 @@ def run_approx_distinct_athletes_per_meal(spark: SparkSession, source_dir: str)
 
 def run_approx_calorie_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = _table(spark, source_dir, "selections")
-    return approx_calorie_quantiles(current_selections(feed), meal_plans.run_meal_nutrition(spark, source_dir),
+    return approx_calorie_quantiles(current_selections(feed, partitions_for(feed)), meal_plans.run_meal_nutrition(spark, source_dir),
                                     hot=hot_meals(feed))
 
 

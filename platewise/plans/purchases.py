@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.expressions import EXACT, timestamp_literal
+from platewise.operators.relational import partitions_for
 from platewise.plans import choices, meals as meal_plans
 from platewise.sources.tables import read_tables
 from platewise.sources.workspace import stored
@@ -26,7 +27,7 @@ def meals_asked_for(selections: DataFrame, deliveries: DataFrame, teams: DataFra
     days = (deliveries.where(F.col("event_time").isNotNull())
             .join(F.broadcast(teams.select(F.col("tid").alias("order_tid"), "sport")), "order_tid", "left")
             .select("did", "sport", coming.alias("coming"), F.when(coming, F.to_date("event_time")).alias("event_date"), "num_generic_meals"))
-    current = choices.current_selections(selections.where(F.col("made_at") < now))
+    current = choices.current_selections(selections.where(F.col("made_at") < now), partitions_for(selections))
     key = ["coming", "event_date", "sport", "mid"]
     chosen = current.join(days, "did").groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     generic = (days.where(F.col("coming") & (F.col("num_generic_meals") > 0)).withColumn("mid", F.lit(None).cast("bigint"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.operators.relational import partitions_for
 from platewise.plans import choices, meals as meal_plans
 from platewise.sources.tables import read_tables
 from platewise.sources.workspace import new_work_dir
@@ -121,7 +122,7 @@ def eaters(selections: DataFrame, deliveries: DataFrame, roster: DataFrame, team
     """Every current choice with each position its athlete plays that has a target for the eating time."""
     positions = (roster.join(F.broadcast(teams.select("tid", "sport")), "tid")
                  .select("athlete_pid", "position", "sport").distinct())
-    current = choices.current_selections(selections).where(F.col("mid").isNotNull()).select("athlete_pid", "did", "mid")
+    current = choices.current_selections(selections, partitions_for(selections)).where(F.col("mid").isNotNull()).select("athlete_pid", "did", "mid")
     return (current.join(deliveries.select("did", "hours_before_game"), "did").join(positions, "athlete_pid")
             .join(F.broadcast(meal_plans.ratio_targets(ratios)), TARGET_KEYS))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.operators import relational
 from platewise.operators.relational import join_on_hot_key
+from platewise.plans import audits, choices
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -32,3 +34,15 @@ def test_hot_and_null_keys_are_spread(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert max(r["count"] for r in counts) < 2500
+
+
+def test_long_tables_get_more_partitions(spark, monkeypatch):
+    """One task holds no more rows of a long table than of a short one."""
+    monkeypatch.setattr(relational, "ROWS_PER_PARTITION", 100)
+    feed = spark.range(5000).selectExpr("id athlete_pid", "id % 500 did", "id mid", "timestamp_ntz'2025-01-01 10:00:00' made_at")
+    deliveries = spark.range(500).selectExpr("id did", "timestamp_ntz'2025-01-01 09:00:00' event_time")
+    for rows in (choices.late_selections(feed, deliveries), choices.current_selections(feed, relational.partitions_for(feed)),
+                 audits.repeated_selection_keys(feed.union(feed))):
+        held = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in held) == 5000 and max(r["count"] for r in held) < 500
+    assert relational.partitions_for(feed.limit(10)) is None
