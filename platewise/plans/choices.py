@@ -72,11 +72,21 @@ def _choices_with_delivery(current: DataFrame, deliveries: DataFrame, *columns:
     return current.join(deliveries.select("did", *columns), "did")
 
 
-def kitchen_prep_list(current: DataFrame, deliveries: DataFrame, meals: DataFrame) -> DataFrame:
+def _chosen_per_delivery(current: DataFrame, deliveries: DataFrame, *columns: str) -> DataFrame:
+    """How often (``n``) each meal is chosen for each delivery, counted where the choices lie."""
+    counts = current.where(F.col("mid").isNotNull()).groupBy("did", "mid").agg(F.count(F.lit(1)).alias("n"))
+    return _choices_with_delivery(counts, deliveries, *columns)
+
+
+def _chosen_per_day(current: DataFrame, deliveries: DataFrame, partitions: int | None) -> DataFrame:
+    """How often (``n``) each meal is chosen for each delivery day."""
+    counts = _chosen_per_delivery(current, deliveries, "event_time").select(F.to_date("event_time").alias("event_date"), "mid", "n")
+    return dealt(counts, partitions, "event_date", "mid").groupBy("event_date", "mid").agg(F.sum("n").alias("n"))
+
+
+def kitchen_prep_list(current: DataFrame, deliveries: DataFrame, meals: DataFrame, partitions: int | None = None) -> DataFrame:
     """Meals to prepare per delivery day and meal from the current choices."""
-    counts = (_choices_with_delivery(current.where(F.col("mid").isNotNull()), deliveries, "event_time")
-              .groupBy(F.to_date("event_time").alias("event_date"), "mid")
-              .agg(F.count(F.lit(1)).alias("n_selections")))
+    counts = dealt(_chosen_per_day(current, deliveries, partitions), partitions, "mid").withColumnRenamed("n", "n_selections")
     names = meals.select("mid", F.col("name").alias("meal_name"))
     return counts.join(names, "mid", "left").select("event_date", "mid", "meal_name", "n_selections")
 
@@ -322,8 +332,9 @@ def run_current_selections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_kitchen_prep_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kitchen_prep_list(_current(spark, source_dir), _table(spark, source_dir, "deliveries"),
-                             _table(spark, source_dir, "meals"))
+    partitions = _feed_partitions(spark, source_dir)
+    return kitchen_prep_list(_current(spark, source_dir, partitions), _table(spark, source_dir, "deliveries"),
+                             _table(spark, source_dir, "meals"), partitions)
 
 
 def run_ingredient_demand_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
