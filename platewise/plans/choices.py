@@ -92,15 +92,13 @@ def kitchen_prep_list(current: DataFrame, deliveries: DataFrame, meals: DataFram
 
 
 def ingredient_demand_by_day(current: DataFrame, deliveries: DataFrame,
-                             scaled_lines: DataFrame) -> DataFrame:
+                             scaled_lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Total quantity of each ingredient needed per delivery day.
 
     Choices are first counted per (day, meal); each meal's scaled lines are summed per
     ingredient; the two meet on ``mid`` with at most one row per (day, meal) on the left.
     """
-    per_meal = (_choices_with_delivery(current.where(F.col("mid").isNotNull()), deliveries, "event_time")
-                .groupBy(F.to_date("event_time").alias("event_date"), "mid")
-                .agg(F.count(F.lit(1)).alias("n")))
+    per_meal = dealt(_chosen_per_day(current, deliveries, partitions), partitions, "mid")
     per_line = (scaled_lines.groupBy("mid", "iid", "base_serving_unit")
                 .agg(F.sum("number_of_servings").alias("qty")))
     quantity = F.col("qty").cast("decimal(27,8)") * F.col("n").cast("decimal(10,0)")
@@ -338,8 +336,9 @@ def run_kitchen_prep_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_ingredient_demand_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingredient_demand_by_day(_current(spark, source_dir), _table(spark, source_dir, "deliveries"),
-                                    meal_plans.run_meal_ingredients_scaled(spark, source_dir))
+    partitions = _feed_partitions(spark, source_dir)
+    return ingredient_demand_by_day(_current(spark, source_dir, partitions), _table(spark, source_dir, "deliveries"),
+                                    meal_plans.run_meal_ingredients_scaled(spark, source_dir), partitions)
 
 
 def run_team_calorie_report(spark: SparkSession, source_dir: str) -> DataFrame:
