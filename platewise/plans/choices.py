@@ -209,7 +209,7 @@ def late_selections(selections: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def top_meals_per_sport(current: DataFrame, deliveries: DataFrame, teams: DataFrame,
-                        k: int = 10) -> DataFrame:
+                        k: int = 10, partitions: int | None = None) -> DataFrame:
     """The ``k`` most chosen meals per sport, ties kept (rank counts strictly larger counts).
 
     Teams are a bounded reference table and are broadcast; partial aggregation collapses
@@ -217,9 +217,8 @@ def top_meals_per_sport(current: DataFrame, deliveries: DataFrame, teams: DataFr
     contribution to a sport at ``k`` rows plus ties.
     """
     sports = teams.select(F.col("tid").alias("order_tid"), "sport").where(F.col("sport").isNotNull())
-    counts = (_choices_with_delivery(current.where(F.col("mid").isNotNull()), deliveries, "order_tid")
-              .join(F.broadcast(sports), "order_tid")
-              .groupBy("sport", "mid").agg(F.count(F.lit(1)).alias("n_selections")))
+    chosen = _chosen_per_delivery(current, deliveries, "order_tid").join(F.broadcast(sports), "order_tid").select("sport", "mid", "n")
+    counts = dealt(chosen, partitions, "sport", "mid").groupBy("sport", "mid").agg(F.sum("n").alias("n_selections"))
     return top_k_with_ties(counts, ["sport"], F.col("n_selections").desc(), k).select(
         "sport", "mid", "n_selections", "rank")
 
@@ -373,8 +372,9 @@ def run_late_selections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_top_meals_per_sport(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return top_meals_per_sport(_current(spark, source_dir), _table(spark, source_dir, "deliveries"),
-                               _table(spark, source_dir, "teams"), k)
+    partitions = _feed_partitions(spark, source_dir)
+    return top_meals_per_sport(_current(spark, source_dir, partitions), _table(spark, source_dir, "deliveries"),
+                               _table(spark, source_dir, "teams"), k, partitions)
 
 
 def run_approx_distinct_athletes_per_meal(spark: SparkSession, source_dir: str) -> DataFrame:
