@@ -274,8 +274,7 @@ def undelivered_selections(selections: DataFrame, deliveries: DataFrame, people:
                               F.coalesce("address2", F.lit("")).alias("address2"),
                               "city", "state", "zip_code")
     delivery_info = pending.join(places, "address_aid").join(contacts, "contact_pid")
-    chosen = (selections.select(*SELECTION_COLUMNS).where(F.col("mid").isNotNull())
-              .repartition("did").distinct())
+    chosen = _by_delivery(selections.where(F.col("mid").isNotNull()), partitions_for(selections)).distinct()
     athletes = persons.select(F.col("pid").alias("athlete_pid"),
                               full_name("first_name", "last_name").alias("athlete_name"))
     members = roster.distinct().select("athlete_pid", "position")
