@@ -34,3 +34,31 @@ def test_idle_customers_and_avoided_parts(spark):
     customer = spark.createDataFrame([(1, "a"), (2, "b")], "c_custkey long, c_name string")
     orders = spark.createDataFrame([(10, 1)], "o_orderkey long, o_custkey long")
     assert [r.c_custkey for r in sales.idle_customers(customer, orders).collect()] == [2]
+
+
+def test_best_meals_in_narrow_squares(spark, monkeypatch):
+    """Squares of every width find what comparing all meals finds, also for targets above 100 percent in all."""
+    monkeypatch.setattr(recommendations, "FULL_SQUARES", 5)
+    rows = spark.range(1500).selectExpr("0 hours_before_game", "if(id < 3, array('Vegan'), array()) needs", "id mid",
+                                        *[f"cast(pmod(hash(id, {n}), 97) as decimal(38,8)) total_{c}_grams" for n, c in enumerate(("protein", "fat", "carb"))])
+    menus = rows.withColumn("total_macros", F.expr("cast(total_protein_grams + total_fat_grams + total_carb_grams as decimal(38,8))"))
+    menus = menus.where("total_macros > 0").checkpoint()
+    whole = [f"cast({c} as decimal(38,0)) {name}" for c, name in (("id % 7 + 1", "carbs"), ("id % 5", "protein"), ("id % 7 + 1 + id % 5 + id % 3", "multiplier_sum"))]
+    asked = spark.range(60).selectExpr("0 hours_before_game", "if(id % 9 = 0, array('Vegan'), array()) needs", "cast(id as string) position", "'s' sport", *whole).checkpoint()
+    every = asked.join(menus, ["hours_before_game", "needs"]).withColumn("gap", recommendations.exact_gap() / 1e6).collect()
+    expected = {}
+    for r in sorted(every, key=lambda r: (r.gap, r.mid)):
+        expected.setdefault(r.position, []).append((r.mid, r.gap))
+    found = {}
+    for r in recommendations.best_meals(asked, menus).orderBy("rank").collect():
+        found.setdefault(r.position, []).append((r.mid, r.gap))
+    assert found == {position: meals[:5] for position, meals in expected.items()}
+
+
+def test_pairs_of_deliveries_and_athletes_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(needs, "ROWS_PER_PARTITION", 1000)
+    deliveries = spark.range(2000).selectExpr("id did", "id % 50 order_tid", "1 hours_before_game")
+    roster = spark.range(500).selectExpr("id athlete_pid", "id % 50 tid", "'p' position")
+    pairs = needs.pair_needs(deliveries, roster, spark.createDataFrame([(1, "Vegan")], "athlete_pid long, accommodation string"))
+    made = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 20_000 and max(made) < 7000
