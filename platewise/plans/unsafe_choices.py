@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.expressions import timestamp_literal
-from platewise.operators.relational import join_on_hot_key
+from platewise.operators.relational import join_on_hot_key, partitions_for
 from platewise.plans import choices, meals as meal_plans, needs as need_plans
 from platewise.plans.recommendations import WHOLE, best_meals, menu_of_each_need, whole
 from platewise.sources.tables import read_tables
@@ -24,7 +24,7 @@ def unsafe_choices(selections: DataFrame, coming: DataFrame, accommodative: Data
     needs = (accommodations.where(F.col("accommodation").isNotNull()).groupBy("athlete_pid")
              .agg(F.array_sort(F.collect_set("accommodation")).alias("needs")))
     satisfied = accommodative.groupBy("mid").agg(F.collect_set("accommodation").alias("satisfied"))
-    chosen = (choices.current_selections(selections).where(F.col("mid").isNotNull())
+    chosen = (choices.current_selections(selections, partitions_for(selections)).where(F.col("mid").isNotNull())
               .join(coming.select("did", "hours_before_game"), "did").join(needs, "athlete_pid")
               .select("did", "athlete_pid", "mid", "hours_before_game", "needs"))
     checked = join_on_hot_key(chosen, satisfied, ["mid"], "left", hot=choices.hot_meals(selections))
