@@ -55,13 +55,15 @@ def unique_violations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Non-null child values with no parent row, with the number of child rows holding each.
 
-    Child rows are counted per value before the anti-join, so a value held by a large share
-    of the child table (a popular meal) reaches the join as one row.
+    Values of both tables are counted together in one aggregation. Each task first counts its own,
+    so a value held by a large share of the child table (a popular meal) is shuffled as a few rows,
+    and no task sorts or joins child rows.
     """
-    counts = (child.where(F.col(child_col).isNotNull())
-              .groupBy(F.col(child_col).alias("value")).agg(F.count(F.lit(1)).alias("n_rows")))
-    parents = parent.select(F.col(parent_col).alias("value")).distinct()
-    return counts.join(parents, "value", "left_anti")
+    kind = child.schema[child_col].dataType
+    held = (child.select(F.col(child_col).alias("value"), F.lit(1).alias("held"))
+            .union(parent.select(parent_col, F.lit(0))).where(F.col("value").isNotNull()))
+    return (held.groupBy("value").agg(F.sum("held").alias("n_rows"), F.min("held").alias("least")).where("least = 1")
+            .select(F.col("value").cast(kind).alias("value"), "n_rows"))
 
 
 def composite_orphans(child: DataFrame, column_map: Mapping[str, str], parent: DataFrame) -> DataFrame:

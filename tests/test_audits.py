@@ -69,3 +69,13 @@ def test_primary_and_unique_keys(spark):
                   if r.k is not None) == [(1, 2)]
     assert quality.primary_key_violations(df, ["k"]).where(F.col("k").isNull()).count() == 1
     assert quality.unique_violations(df, ["alt"]).count() == 0
+
+
+def test_values_are_counted_before_they_are_shuffled(spark):
+    child = spark.createDataFrame([(7,)] * 50 + [(1,), (None,), (9,)], "ref int")
+    parent = spark.createDataFrame([(1,), (1,), (None,), (3,)], "id long")
+    found = quality.orphans(child, "ref", parent, "id")
+    assert dict(found.dtypes) == {"value": "int", "n_rows": "bigint"}
+    assert sorted(map(tuple, found.collect())) == [(7, 50), (9, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "Join" not in plan
