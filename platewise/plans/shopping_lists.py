@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.sources.tables import read_tables
 from platewise.sources.workspace import stored
 
+SIGNS = 128
+
+
+def _signs(part: str) -> list[Column]:
+    """One bit of SIGNS that stands for a part, as 64-bit integers of which all but one are 0."""
+    bit = F.pmod(F.xxhash64(part), F.lit(SIGNS)).cast("int")
+    return [F.when(F.floor(bit / 64) == k, F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)).otherwise(F.lit(0).cast("long"))
+            for k in range(SIGNS // 64)]
+
 
 def customers_for_lists(lists: DataFrame, bought: DataFrame) -> DataFrame:
     """Every (``list``, ``customer``) where the customer bought each ``part`` of the list.
@@ -15,22 +26,31 @@ def customers_for_lists(lists: DataFrame, bought: DataFrame) -> DataFrame:
     ``lists`` has columns ``list`` and ``part``, ``bought`` has ``customer`` and ``part``.
     Repeated rows change nothing; rows with a null are left out, and so are lists without parts.
 
-    Only buyers of a list's rarest part can have bought all of it. They are reduced to buyers of
-    its second rarest part, and the few that are left are compared with the whole list. A
-    part in a third of all baskets thus matters only for lists that hold nothing rarer.
+    Only buyers of a list's rarest part can have bought all of it. Every customer carries marks of
+    the parts that they have bought, SIGNS bits in all, so most of those who lack another part are
+    dropped at once. The others are reduced to buyers of the list's second rarest part, and the few
+    that are left are compared with the whole list. A part in a third of all baskets thus matters
+    only for lists that hold nothing rarer.
     """
     lists = stored(lists.select("list", "part").dropna().distinct(), "shopping-lists")
-    bought = stored(bought.select("customer", "part").dropna().distinct(), "bought-parts")
+    basket = Window.partitionBy("customer")
+    bought = stored(bought.select("customer", "part").dropna().repartition("customer").distinct()
+                    .select("customer", "part", *[F.bit_or(sign).over(basket).alias(f"has{k}") for k, sign in enumerate(_signs("part"))]),
+                    "bought-parts")
     buyers = bought.groupBy("part").agg(F.count(F.lit(1)).alias("buyers"))
-    ranked = lists.join(buyers, "part", "left").select("list", F.struct(F.coalesce("buyers", F.lit(0)).alias("buyers"), "part").alias("entry"))
-    rarest = ranked.groupBy("list").agg(F.min("entry").alias("first"), F.count(F.lit(1)).alias("size"))
-    second = (ranked.join(rarest.select("list", "first"), "list").where(F.col("entry") > F.col("first"))
-              .groupBy("list").agg(F.min("entry").alias("second")))
-    keys = rarest.join(second, "list", "left").select("list", "size", F.col("first.part").alias("part"), F.col("second.part").alias("second"))
-    candidates = keys.join(bought, "part").select("list", "size", "customer", F.col("second").alias("part"))
+    rarity = F.row_number().over(Window.partitionBy("list").orderBy("buyers", "part"))
+    keys = (lists.join(buyers, "part", "left").select("list", "part", F.coalesce("buyers", F.lit(0)).alias("buyers"))
+            .withColumn("place", rarity).groupBy("list")
+            .agg(F.count(F.lit(1)).alias("size"), F.max(F.when(F.col("place") == 1, F.col("part"))).alias("part"),
+                 F.max(F.when(F.col("place") == 2, F.col("part"))).alias("second"),
+                 *[F.bit_or(sign).alias(f"needs{k}") for k, sign in enumerate(_signs("part"))]))
+    fits = reduce(Column.__and__, [F.col(f"needs{k}").bitwiseAND(F.col(f"has{k}")) == F.col(f"needs{k}") for k in range(SIGNS // 64)])
+    candidates = stored(keys.join(bought, "part").where(fits).select("list", "size", "customer", F.col("second").alias("part")),
+                        "list-candidates")
+    bought = bought.select("customer", "part")
     single = candidates.where("size = 1").select("list", "customer")
     pairs = stored(candidates.where("size > 1").join(bought, ["customer", "part"], "left_semi").select("list", "size", "customer"),
-                   "list-candidates")
+                   "list-pairs")
     longer = (pairs.where("size > 2").join(lists, "list").join(bought, ["customer", "part"], "left_semi")
               .groupBy("list", "customer", "size").agg(F.count(F.lit(1)).alias("n")).where("n = size"))
     return (single.unionByName(pairs.where("size = 2").select("list", "customer"))

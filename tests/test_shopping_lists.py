@@ -26,3 +26,20 @@ def test_order_lists_agree_with_sql(spark, odd_dir, medium_dir):
     for source in (odd_dir, medium_dir):
         assert assert_same(shopping_lists.run_customers_for_shopping_lists(spark, source), source,
                            shopping_lists.CUSTOMERS_FOR_SHOPPING_LISTS_SQL) > 0
+
+
+def test_customers_who_lack_a_part_are_dropped_at_once(spark, monkeypatch):
+    """All 200 customers have parts 1 and 2; part 3 is bought by others and by customer 0."""
+    kept, stored = {}, shopping_lists.stored
+
+    def counting(df, job):
+        out = stored(df, job)
+        kept[job] = out.count()
+        return out
+
+    monkeypatch.setattr(shopping_lists, "stored", counting)
+    bought = [(c, p) for c in range(200) for p in (1, 2, 1000 + c)] + [(c, 3) for c in (0, *range(500, 800))]
+    got = shopping_lists.customers_for_lists(spark.createDataFrame([(9, 1), (9, 2), (9, 3)], "list long, part long"),
+                                             spark.createDataFrame(bought, "customer long, part long")).collect()
+    assert [tuple(r) for r in got] == [(9, 0)]
+    assert kept["list-candidates"] < 20
