@@ -264,8 +264,9 @@ def encoded(text: Column, model_file: str) -> Column:
         try:
             for batch in batches:
                 yield encode_texts(batch, model_file)
-        finally:  # the worker process outlives the task and must not hold its words
+        finally:  # the worker process outlives the task and must not hold its words, nor the room that they took
             _encoder(model_file).forget()
+            pa.default_memory_pool().release_unused()
 
     # marked so that Spark does not encode a text again for each column that is made from the ids
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)

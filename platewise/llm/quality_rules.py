@@ -66,7 +66,8 @@ def _text_counts(texts: pa.Array) -> pa.Array:
 
 def text_counts(text: Column) -> Column:
     """The counts of a text as a struct with the fields COUNTS."""
-    return F.arrow_udf(_text_counts, ", ".join(f"{name} long" for name in COUNTS))(text)
+    # marked so that Spark does not count a text again, in a second Python worker, after filtering by its counts
+    return F.arrow_udf(_text_counts, ", ".join(f"{name} long" for name in COUNTS)).asNondeterministic()(text)
 
 
 def _ratios(counts: str) -> dict[str, Column]:

@@ -215,3 +215,9 @@ def test_surrogates_cover_later_mentions_and_other_formats(spark):
     assert re.fullmatch(r"Mr \S+ \S+ \S+ and Mrs \S+ \w\. van \S+ left", b) and not re.search("John|Michael|Smith|Ann |Doorn", b)
     assert re.fullmatch(r"\+49 (\d\d) (\d{7}) or 0\1 \2", c) and "1234567" not in c
     assert re.fullmatch(r"card 3\d{3} \d{6} \d{5}, not 2024-01-02 12:30", d) and "822463" not in d
+
+
+def test_quality_counts_each_text_once_in_a_reading(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "CAST(id AS string) AS text", "'en' AS lang", "'web' AS source")
+    plan = quality_rules.judge_quality(docs).where("kept")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("Range (") > 0
