@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from platewise.functions.expressions import within
-from platewise.plans import audits, needs, purchases, recommendations, sales, unsafe_choices
+from platewise.plans import audits, meals, needs, purchases, recommendations, sales, unsafe_choices
+from platewise.sources.tables import read_tables
 from tests.compare import assert_same
 from pyspark.sql import functions as F
 
@@ -55,6 +56,39 @@ def test_best_meals_in_narrow_squares(spark, monkeypatch):
     assert found == {position: meals[:5] for position, meals in expected.items()}
 
 
+def test_few_squares_hold_the_meals_near_a_target(spark):
+    """A target whose parts add up to 100 is sent to two squares a side, and to all that hold a near meal."""
+    cases = spark.range(3000).selectExpr("id * 0.0333D target", "if(id % 3 = 0, 0D, id % 7 - 3.2D) rest")
+    found = cases.select("*", recommendations.squares_near(F.col("target"), F.lit(2.0), F.col("rest")).alias("squares")).collect()
+    assert {len(r.squares) for r in found if r.rest == 0} == {2}
+    assert all(len(r.squares) <= 4 for r in found)
+    assert all((r.target + off) // 2 in r.squares for r in found for off in (-0.998, 0, 0.998))
+
+
+def test_nearest_meal_of_targets_that_add_up_to_all(spark, monkeypatch):
+    """Made-up menus, some without eating time or needs: these match nothing, all others get the nearest meal."""
+    monkeypatch.setattr(recommendations, "FULL_SQUARES", 20)
+    grams = ", ".join(f"cast(pmod(hash(id, {n}), 89) + 1 as decimal(38,8)) total_{c}_grams" for n, c in enumerate(("protein", "fat", "carb")))
+    rows = spark.sql(f"select if(id % 50 = 7, null, id % 2) hours_before_game, if(id % 40 = 3, null, array('Vegan')) needs, id mid, {grams} from range(2000)")
+    menus = rows.withColumn("total_macros", F.expr("cast(total_protein_grams + total_fat_grams + total_carb_grams as decimal(38,8))")).checkpoint()
+    parts = [f"cast({c} as decimal(38,0)) {name}" for c, name in (("id % 7", "protein"), ("id % 5 + 1", "fat"), ("id % 3", "carbs"), ("id % 7 + id % 5 + 1 + id % 3", "multiplier_sum"))]
+    asked = spark.range(90).selectExpr("if(id % 9 = 4, null, id % 2) hours_before_game", "if(id % 10 = 6, null, array('Vegan')) needs", "id chosen_mid", *parts).checkpoint()
+    sides = ("protein", "fat", "carbs")
+    every = asked.join(menus, ["hours_before_game", "needs"]).withColumn("gap", recommendations.exact_gap(sides) / 1e6)
+    expected = {}
+    for r in sorted(every.collect(), key=lambda r: (r.gap, r.mid)):
+        expected.setdefault(r.chosen_mid, (r.hours_before_game, r.needs, r.mid, r.gap))
+    found = recommendations.best_meals(asked, menus, 1, ["hours_before_game", "needs", "chosen_mid"], sides).collect()
+    assert {r.chosen_mid: (r.hours_before_game, r.needs, r.mid, r.gap) for r in found} == expected and len(found) == len(expected) > 60
+
+
+def test_menus_carry_only_what_meals_are_compared_by(spark, odd_dir):
+    t = read_tables(spark, odd_dir, ["meal_timeframes", "accommodative_meals"])
+    asked = spark.createDataFrame([(1, ["Vegan"])], "hours_before_game int, needs array<string>")
+    menus = recommendations.menu_of_each_need(asked, *t.values(), meals.run_meal_nutrition(spark, odd_dir))
+    assert not {"meal_name", "number_of_ingredients", "total_calories"} & set(menus.columns)
+
+
 def test_pairs_of_deliveries_and_athletes_are_made_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(needs, "ROWS_PER_PARTITION", 1000)
     deliveries = spark.range(2000).selectExpr("id did", "id % 50 order_tid", "1 hours_before_game")
