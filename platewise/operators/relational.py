ingredient_demand_by_day: deal ingredient rows out before they are summed

Symptom: over 5.7 million choices with a 1.5 GB heap and 6 cores the query spilled 768 MB to disk.
Evidence: a choice makes several ingredient rows, but partitions were sized by the choices alone. 474 MB of the spill came from sums held before the shuffle, which merged only a tenth of the rows, and 294 MB from the sums after it.
Fix: partitions_for can count the rows that a later step makes of each row. If they exceed the session's partitions, they are dealt out by day and ingredient in more partitions, and summed there only.
Effect: at 1 GB of input CPU 1336 -> 931 s, shuffle 5.13 -> 7.19 GB, spill 3.99 -> 5.24 GB, read 0.95 -> 0.95 GB, longest task 67 -> 25 s, peak JVM execution memory of a task 1840 -> 2074 MB; at 6 GB of input CPU 6639 -> 3849 s, shuffle 36.47 -> 44.24 GB, spill 21.74 -> 0.06 GB, read 5.69 -> 5.69 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 1381 -> 1280 MB; with hot keys, at 1 GB of input CPU 873 -> 727 s, shuffle 3.63 -> 4.53 GB, spill 1.85 -> 2.69 GB, read 0.92 -> 0.92 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 1859 -> 1840 MB.

@@ -7,6 +7,7 @@ time once it has measured the smaller side).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,13 +18,14 @@ SALT, SALTS = "_salt", "_salts"
 ROWS_PER_PARTITION = 1_000_000
 
 
-def partitions_for(table: DataFrame) -> int | None:
+def partitions_for(table: DataFrame, made_of_each: float = 1) -> int | None:
     """How many partitions keep the memory of one task the same however many rows ``table`` has.
 
-    None if the session's shuffle partitions are enough. Counting a stored table only reads the
-    footers of its files.
+    ``made_of_each`` is how many rows a later step makes of each row, on average. None if the
+    session's shuffle partitions are enough. Counting a stored table only reads the footers of
+    its files.
     """
-    needed = -(-table.count() // ROWS_PER_PARTITION)
+    needed = math.ceil(table.count() * made_of_each / ROWS_PER_PARTITION)
     return needed if needed > _shuffle_partitions(table) else None
 
 

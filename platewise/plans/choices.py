@@ -92,17 +92,21 @@ def kitchen_prep_list(current: DataFrame, deliveries: DataFrame, meals: DataFram
 
 
 def ingredient_demand_by_day(current: DataFrame, deliveries: DataFrame,
-                             scaled_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+                             scaled_lines: DataFrame, partitions: int | None = None,
+                             line_partitions: int | None = None) -> DataFrame:
     """Total quantity of each ingredient needed per delivery day.
 
     Choices are first counted per (day, meal); each meal's scaled lines are summed per
     ingredient; the two meet on ``mid`` with at most one row per (day, meal) on the left.
+    That makes several rows of each choice. If they need more partitions than the session's
+    (``line_partitions``), they are dealt out before they are summed, since a sum held for every
+    day and ingredient on both sides of the shuffle would not fit a task's memory.
     """
     per_meal = dealt(_chosen_per_day(current, deliveries, partitions), partitions, "mid")
     per_line = (scaled_lines.groupBy("mid", "iid", "base_serving_unit")
                 .agg(F.sum("number_of_servings").alias("qty")))
     quantity = F.col("qty").cast("decimal(27,8)") * F.col("n").cast("decimal(10,0)")
-    return (per_meal.join(per_line, "mid")
+    return (dealt(per_meal.join(per_line, "mid"), line_partitions, "event_date", "iid")
             .groupBy("event_date", "iid", "base_serving_unit")
             .agg(F.sum(quantity).cast(EXACT).alias("total_quantity"),
                  F.sum("n").alias("n_selections")))
@@ -335,8 +339,10 @@ def run_kitchen_prep_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_ingredient_demand_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     partitions = _feed_partitions(spark, source_dir)
+    n_lines, n_meals = (_table(spark, source_dir, name).count() for name in ("ingredients_in_meals", "meals"))
+    line_partitions = partitions_for(_table(spark, source_dir, "selections"), n_lines / max(n_meals, 1))
     return ingredient_demand_by_day(_current(spark, source_dir, partitions), _table(spark, source_dir, "deliveries"),
-                                    meal_plans.run_meal_ingredients_scaled(spark, source_dir), partitions)
+                                    meal_plans.run_meal_ingredients_scaled(spark, source_dir), partitions, line_partitions)
 
 
 def run_team_calorie_report(spark: SparkSession, source_dir: str) -> DataFrame:

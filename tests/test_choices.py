@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.operators import relational
 from platewise.plans import choices
 from platewise.plans import meals
 from platewise.sources.tables import read_table
@@ -105,6 +106,16 @@ def test_top_meals_plan_limits_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+def test_many_tasks_sum_the_ingredients_of_a_long_feed(spark, request, monkeypatch, which):
+    source = request.getfixturevalue(which)
+    n_choices = read_table(spark, source, "selections").count()
+    monkeypatch.setattr(relational, "ROWS_PER_PARTITION", n_choices // 8)
+    demand = choices.run_ingredient_demand_by_day(spark, source)
+    assert demand.rdd.getNumPartitions() > 16
+    assert_same(demand, source, choices.INGREDIENT_DEMAND_BY_DAY_SQL)
+
+
 def test_average_calories_golden_rounding(spark):
     # Made-up nutrition totals: 996.25 rounds to 996, 2.5 rounds to 3, no selection gives NULL.
     nutrition = spark.createDataFrame(
