@@ -9,12 +9,16 @@ micro-batch id, which a replayed micro-batch overwrites instead of duplicating.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise import schemas
+from platewise.operators.relational import partitions_for
 from platewise.sources.tables import read_table, read_table_stream
-from platewise.sources.workspace import new_work_dir
+from platewise.sources.workspace import new_work_dir, read_parquet_or_none
 
 SELECTION_SCHEMA = schemas.MEAL_TABLES["selections"]
 
@@ -26,6 +30,22 @@ def _run(query) -> None:
         raise error
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Queries started within keep their state in that many partitions; None leaves the session's number.
+
+    A query takes the session's number when it first starts, and its checkpoint keeps it from then on.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    try:
+        if partitions:
+            spark.conf.set(key, str(partitions))
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
 
@@ -196,7 +216,7 @@ def read_counts(spark: SparkSession, counts_dir: str, epoch: int | None = None)
 
 
 def count_current_choices(stream: DataFrame, deliveries: DataFrame, out_dir: str, once: bool = True,
-                          compact_every: int = COMPACT_EVERY):
+                          compact_every: int = COMPACT_EVERY, partitions: int | None = None):
     """Keep the number of current choices per delivery day and meal up to date as choices arrive.
 
     The stream is aggregated per (athlete, delivery) with ``max(struct(made_at, mid))``:
@@ -204,13 +224,17 @@ def count_current_choices(stream: DataFrame, deliveries: DataFrame, out_dir: str
     so the running maximum is the current choice. The aggregation runs in the JVM state
     store; in update mode each micro-batch emits only the keys that it touched. Choices of
     unknown deliveries are not counted, and counts that fall to zero have no row.
+
+    Few choices are made twice, so they are dealt out as they come instead of being sorted and
+    merged in every file's task first. A long feed needs more ``partitions`` than the session's.
     """
-    current = (stream.groupBy("athlete_pid", "did")
+    current = (stream.repartition("athlete_pid", "did").groupBy("athlete_pid", "did")
                .agg(F.max(F.struct("made_at", "mid")).alias("choice"))
                .select("athlete_pid", "did", "choice.mid"))
     writer = (current.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/checkpoint")
               .foreachBatch(_move_counts(f"{out_dir}/choices", f"{out_dir}/counts", deliveries, compact_every)))
-    return _trigger(writer, once).start()
+    with _state_partitions(stream.sparkSession, partitions):
+        return _trigger(writer, once).start()
 
 
 def run_kitchen_counts_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -220,7 +244,9 @@ def run_kitchen_counts_stream(spark: SparkSession, source_dir: str, out_dir: str
     out = out_dir or new_work_dir(spark, "kitchen_counts_stream")
     stream = read_table_stream(spark, source_dir, "selections", max_files_per_trigger)
     deliveries = read_table(spark, deliveries_dir or source_dir, "deliveries")
-    _run(count_current_choices(stream, deliveries, out, compact_every=compact_every))
+    feed = read_parquet_or_none(spark, f"{source_dir.rstrip('/')}/selections*.parquet", SELECTION_SCHEMA)
+    _run(count_current_choices(stream, deliveries, out, compact_every=compact_every,
+                               partitions=partitions_for(feed) if feed is not None else None))
     return read_counts(spark, f"{out}/counts")
 
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.operators import relational
 from platewise.streaming import selections_stream as ss
 from tests.compare import assert_same
 
@@ -106,3 +107,35 @@ def test_counts_of_a_replayed_micro_batch_stay_the_same(spark):
         for _ in range(2):
             move(spark.createDataFrame(rows, ss.CHOICE_SCHEMA), epoch)
             assert {r.mid: r.n_selections for r in ss.read_counts(spark, f"{out}/counts").collect()} == counts
+
+
+def test_a_long_feed_keeps_its_choices_in_more_partitions(spark, odd_dir, monkeypatch):
+    """The state has more partitions than the session, also after a restart with other settings."""
+    feed = _split_feed(spark, odd_dir, 4)
+    n_choices = spark.read.parquet(f"{odd_dir}/selections.parquet").count()
+    later = _move_half(feed, staging := tempfile.mkdtemp(prefix="platewise-staging-"))
+    out, before = tempfile.mkdtemp(prefix="platewise-out-"), spark.conf.get("spark.sql.shuffle.partitions")
+    for rows_per_partition in (n_choices // 25, n_choices):
+        monkeypatch.setattr(relational, "ROWS_PER_PARTITION", rows_per_partition)
+        counts = ss.run_kitchen_counts_stream(spark, feed, out_dir=out, deliveries_dir=odd_dir)
+        assert sum(name.isdigit() for name in os.listdir(f"{out}/checkpoint/state/0")) > int(before)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+        for name in later:
+            os.rename(os.path.join(staging, name), os.path.join(feed, name))
+        later = []
+    assert_same(counts, odd_dir, ss.KITCHEN_COUNTS_STREAM_SQL)
+
+
+def test_choices_are_dealt_out_before_they_are_merged(spark, odd_dir):
+    """One exchange of raw choices, with no sort or merge below it."""
+    out = tempfile.mkdtemp(prefix="platewise-out-")
+    stream = ss.read_table_stream(spark, odd_dir, "selections")
+    query = ss.count_current_choices(stream, ss.read_table(spark, odd_dir, "deliveries"), out)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_no_choices_yet_give_no_counts(spark, odd_dir):
+    empty, out = (tempfile.mkdtemp(prefix="platewise-") for _ in range(2))
+    assert ss.run_kitchen_counts_stream(spark, empty, out_dir=out, deliveries_dir=odd_dir).count() == 0
